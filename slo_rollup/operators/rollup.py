@@ -92,17 +92,11 @@ def _metric_struct(i: int, spec: MetricSpec) -> Column:
     )
 
 
-def hourly_groups(
-    metrics: DataFrame,
-    specs: Sequence[MetricSpec] = DEFAULT_METRICS,
-    keys: Sequence[str] = ENTITY,
-    quantiles: str = "exact",
-) -> DataFrame:
-    """One row per key and UTC hour with every metric's aggregates side by side.
+def hour_aggregates(specs: Sequence[MetricSpec] = DEFAULT_METRICS, quantiles: str = "exact") -> list[Column]:
+    """The aggregate columns of one group, every metric side by side.
 
-    Internal columns: ``_n`` windows, ``_requests``, latency sums, and per
-    metric ``i``: ``_avg{i}``, ``_q{i}`` (quantile array), ``_bad{i}``,
-    ``_target{i}``. ``hourly_features`` fans this out to the long format.
+    ``_n`` windows, ``_requests``, latency sums, and per metric ``i``:
+    ``_avg{i}``, ``_q{i}`` (quantile array), ``_bad{i}``, ``_target{i}``.
     """
     aggs = [F.count(F.lit(1)).alias("_n"), F.sum("total_count").alias("_requests")]
     if any(s.latency for s in specs):
@@ -119,23 +113,22 @@ def hourly_groups(
             F.count_if(v < t).alias(f"_bad{i}"),
             F.max(t).alias(f"_target{i}"),
         ]
-    return metrics.groupBy(*keys, hour_floor("ts").alias("ts_hour")).agg(*aggs)
+    return aggs
 
 
-def hourly_features(
+def hourly_groups(
     metrics: DataFrame,
     specs: Sequence[MetricSpec] = DEFAULT_METRICS,
     keys: Sequence[str] = ENTITY,
     quantiles: str = "exact",
 ) -> DataFrame:
-    """Roll 5-minute rows up to one feature row per key, UTC hour and metric.
+    """One row per key and UTC hour with every metric's aggregates side by side."""
+    return metrics.groupBy(*keys, hour_floor("ts").alias("ts_hour")).agg(*hour_aggregates(specs, quantiles))
 
-    Every input row counts: repeats count twice and a NULL rate counts as a
-    window but not as a breach or in the mean. No hour is held back here; apply
-    ``closed_rows`` or ``time_slice`` first.
-    """
+
+def to_long(grouped: DataFrame, specs: Sequence[MetricSpec] = DEFAULT_METRICS, keys: Sequence[str] = ENTITY) -> DataFrame:
+    """Fan grouped aggregates (with ``ts_hour``) out to one feature row per metric."""
     specs = tuple(specs)
-    grouped = hourly_groups(metrics, specs, keys, quantiles)
     long = grouped.select(
         *keys,
         "ts_hour",
@@ -165,6 +158,22 @@ def hourly_features(
     )
 
 
+def hourly_features(
+    metrics: DataFrame,
+    specs: Sequence[MetricSpec] = DEFAULT_METRICS,
+    keys: Sequence[str] = ENTITY,
+    quantiles: str = "exact",
+) -> DataFrame:
+    """Roll 5-minute rows up to one feature row per key, UTC hour and metric.
+
+    Every input row counts: repeats count twice and a NULL rate counts as a
+    window but not as a breach or in the mean. No hour is held back here; apply
+    ``closed_rows`` or ``time_slice`` first.
+    """
+    specs = tuple(specs)
+    return to_long(hourly_groups(metrics, specs, keys, quantiles), specs, keys)
+
+
 def hourly_wide(metrics: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
     """Both default metrics side by side, one row per key and hour.
 
