@@ -148,3 +148,49 @@ def chunk_bounds(range_start: datetime, hours: int, chunk_hours: int = CHUNK_HOU
         out.append((start, end))
         start = end
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+HOUR_METRIC_COMPLETENESS_SQL = """
+SELECT ts_hour AT TIME ZONE 'UTC' AS ts_hour, count(DISTINCT metric) AS metric_count,
+       count(DISTINCT metric) = 2 AS complete
+FROM service_features_hourly GROUP BY ts_hour
+"""
+
+RESUME_CURSOR_SQL = """
+SELECT max(ts_hour) AT TIME ZONE 'UTC' AS cursor_hour FROM (
+  SELECT ts_hour FROM service_features_hourly
+  WHERE metric IN ('success_rate', 'latency')
+  GROUP BY ts_hour HAVING count(DISTINCT metric) = 2
+)
+"""
+
+PENDING_RANGE_SQL = f"""
+WITH b AS (
+  SELECT date_trunc('hour', min(ts AT TIME ZONE 'UTC')) AS earliest,
+         date_trunc('hour', max(ts AT TIME ZONE 'UTC')) - INTERVAL 1 HOUR AS safe
+  FROM metrics_5m
+), c AS ({RESUME_CURSOR_SQL}),
+p AS (
+  SELECT earliest, safe,
+         CASE WHEN cursor_hour IS NULL THEN earliest
+              ELSE greatest(cursor_hour + INTERVAL 1 HOUR, earliest) END AS s
+  FROM b, c
+), q AS (
+  SELECT *,
+         CASE WHEN safe IS NULL OR earliest IS NULL THEN 'noop'
+              WHEN s > safe THEN 'up_to_date' ELSE 'success' END AS status
+  FROM p
+), r AS (
+  SELECT status,
+         CASE WHEN status = 'success' THEN s END AS range_start,
+         CASE WHEN status = 'success' THEN safe END AS range_end,
+         CASE WHEN status = 'success' THEN (epoch(safe) - epoch(s)) // 3600 + 1 ELSE 0 END::BIGINT AS hours
+  FROM q
+)
+SELECT status, range_start, range_end, hours,
+       (CASE WHEN hours >= 24 THEN 1 ELSE 0 END)::SMALLINT AS batch_mode,
+       (CASE WHEN hours >= 24 THEN hours // 24 ELSE 0 END)::INTEGER AS batch_count,
+       (hours - 24 * CASE WHEN hours >= 24 THEN hours // 24 ELSE 0 END)::BIGINT AS remainder_hours
+FROM r
+"""

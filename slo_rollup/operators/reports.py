@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slo_rollup.functions.time import MICROS_PER_HOUR, hour_floor, utc_date, year_month
+from slo_rollup.operators.rollup import CLOSED_ROWS_SQL, HOURLY_FEATURES_SQL
 from slo_rollup.schemas import DEFAULT_METRICS, ENTITY, MetricSpec
 
 
@@ -254,3 +255,138 @@ def distinct_services_per_hour(rows: DataFrame, rsd: float = 0.01, keys: Sequenc
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.struct(*keys), rsd).alias("services"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+DAILY_SLO_SUMMARY_SQL = f"""
+WITH closed AS ({CLOSED_ROWS_SQL}),
+m AS (
+  SELECT application_id, service_id, project_id, service, CAST(h AS DATE) AS day, 'success_rate' AS metric,
+         success_rate < success_target AS bad, total_count, NULL::DOUBLE AS rt FROM closed
+  UNION ALL
+  SELECT application_id, service_id, project_id, service, CAST(h AS DATE), 'latency',
+         response_success_rate < response_target_percent, total_count, sum_response_time FROM closed
+)
+SELECT application_id, service_id, project_id, service, metric, day,
+       count(*) AS total_windows, count(*) FILTER (WHERE bad) AS bad_windows,
+       (count(*) FILTER (WHERE bad))::DOUBLE / count(*) AS breach_ratio,
+       sum(total_count)::BIGINT AS total_requests,
+       CASE WHEN metric = 'latency' THEN sum(rt) / nullif(sum(total_count), 0) END AS avg_latency
+FROM m GROUP BY application_id, service_id, project_id, service, metric, day
+"""
+
+MONTHLY_SLO_REPORT_SQL = f"""
+SELECT application_id, service_id, project_id, service, metric,
+       (year(ts_hour) * 100 + month(ts_hour))::INTEGER AS ts_month,
+       count(*) AS hours, sum(total_windows)::BIGINT AS total_windows, sum(bad_windows)::BIGINT AS bad_windows,
+       sum(bad_windows)::DOUBLE / sum(total_windows) AS breach_ratio,
+       count(*) FILTER (WHERE bad_windows > 0) AS breached_hours,
+       sum(total_requests)::BIGINT AS total_requests, min(success_rate_avg) AS min_success_rate_avg
+FROM ({HOURLY_FEATURES_SQL}) GROUP BY ALL
+"""
+
+WEEKDAY_HOUR_PROFILE_SQL = f"""
+SELECT application_id, service_id, project_id, service, metric, day_of_week, hour,
+       count(*) AS hours, avg(breach_ratio) AS mean_breach_ratio,
+       avg(success_rate_avg) AS mean_success_rate_avg, avg(avg_latency) AS mean_avg_latency
+FROM ({HOURLY_FEATURES_SQL}) GROUP BY ALL
+"""
+
+TOP_BREACHING_SERVICES_SQL = f"""
+WITH t AS (
+  SELECT metric, application_id, service_id, project_id, service,
+         sum(bad_windows)::BIGINT AS bad_windows, sum(total_windows)::BIGINT AS total_windows,
+         sum(bad_windows)::DOUBLE / sum(total_windows) AS breach_ratio
+  FROM ({HOURLY_FEATURES_SQL}) GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY metric ORDER BY bad_windows DESC, breach_ratio DESC,
+         application_id, service_id, project_id, service COLLATE "C") AS rank FROM t
+)
+SELECT metric, rank::INTEGER AS rank, application_id, service_id, project_id, service,
+       bad_windows, total_windows, breach_ratio
+FROM r WHERE rank <= 10
+"""
+
+WORST_HOURS_PER_SERVICE_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY application_id, service_id, project_id, service, metric
+                               ORDER BY breach_ratio DESC, bad_windows DESC, ts_hour) AS rank
+  FROM ({HOURLY_FEATURES_SQL})
+)
+SELECT application_id, service_id, project_id, service, metric, rank::INTEGER AS rank, ts_hour,
+       breach_ratio, bad_windows, total_windows
+FROM r WHERE rank <= 3
+"""
+
+BREACH_EPISODES_SQL = f"""
+WITH b AS (
+  SELECT *, epoch(ts_hour) // 3600 - row_number() OVER (
+           PARTITION BY application_id, service_id, project_id, service, metric ORDER BY ts_hour) AS island
+  FROM ({HOURLY_FEATURES_SQL}) WHERE bad_windows > 0
+)
+SELECT application_id, service_id, project_id, service, metric,
+       min(ts_hour) AS start_hour, max(ts_hour) AS end_hour, count(*) AS hours,
+       sum(bad_windows)::BIGINT AS bad_windows, sum(total_windows)::BIGINT AS total_windows,
+       sum(total_requests)::BIGINT AS total_requests
+FROM b GROUP BY application_id, service_id, project_id, service, metric, island
+"""
+
+ROLLING_24H_BREACH_RATIO_SQL = f"""
+WITH f AS (SELECT *, epoch(ts_hour) // 3600 AS hi FROM ({HOURLY_FEATURES_SQL})),
+w AS (
+  SELECT application_id, service_id, project_id, service, metric, ts_hour,
+         sum(bad_windows) OVER win AS rb, sum(total_windows) OVER win AS rw, count(*) OVER win AS hp
+  FROM f
+  WINDOW win AS (PARTITION BY application_id, service_id, project_id, service, metric
+                 ORDER BY hi RANGE BETWEEN 23 PRECEDING AND CURRENT ROW)
+)
+SELECT application_id, service_id, project_id, service, metric, ts_hour,
+       rb::BIGINT AS rolling_bad, rw::BIGINT AS rolling_windows, rb::DOUBLE / rw AS rolling_ratio,
+       hp::INTEGER AS hours_present
+FROM w
+"""
+
+LATENCY_JUMP_HOURS_SQL = f"""
+WITH l AS (
+  SELECT application_id, service_id, project_id, service, ts_hour, avg_latency,
+         lag(ts_hour) OVER w AS prev_hour, lag(avg_latency) OVER w AS prev_avg_latency
+  FROM ({HOURLY_FEATURES_SQL}) WHERE metric = 'latency'
+  WINDOW w AS (PARTITION BY application_id, service_id, project_id, service ORDER BY ts_hour)
+)
+SELECT application_id, service_id, project_id, service, ts_hour, prev_hour, avg_latency, prev_avg_latency,
+       avg_latency / nullif(prev_avg_latency, 0) AS ratio
+FROM l
+WHERE avg_latency IS NOT NULL AND prev_avg_latency IS NOT NULL AND avg_latency >= 2 * prev_avg_latency
+"""
+
+ZERO_TRAFFIC_HOURS_SQL = f"""
+SELECT application_id, service_id, project_id, service, ts_hour, total_windows, success_rate_avg, avg_latency
+FROM ({HOURLY_FEATURES_SQL}) WHERE metric = 'latency' AND total_requests = 0
+"""
+
+WIDE_FEATURE_EXPORT_SQL = f"""
+WITH s AS (SELECT * FROM ({HOURLY_FEATURES_SQL}) WHERE metric = 'success_rate'),
+     l AS (SELECT * FROM ({HOURLY_FEATURES_SQL}) WHERE metric = 'latency')
+SELECT s.application_id, s.service_id, s.project_id, s.service, s.ts_hour,
+       s.success_rate_avg AS sr_avg, s.success_rate_p50 AS sr_p50, s.success_rate_p95 AS sr_p95,
+       s.bad_windows AS sr_bad_windows, s.breach_ratio AS sr_breach_ratio, s.slo_target AS sr_target,
+       l.success_rate_avg AS lat_avg, l.success_rate_p50 AS lat_p50, l.success_rate_p95 AS lat_p95,
+       l.bad_windows AS lat_bad_windows, l.breach_ratio AS lat_breach_ratio, l.slo_target AS lat_target,
+       l.response_breach_count, l.avg_latency, l.p90_latency,
+       s.total_windows, s.total_requests, s.day_of_week, s.hour
+FROM s JOIN l USING (application_id, service_id, project_id, service, ts_hour)
+"""
+
+LATENCY_ANOMALY_FLAGS_SQL = f"""
+WITH l AS (
+  SELECT application_id, service_id, project_id, service, ts_hour, avg_latency,
+         avg(avg_latency) OVER w AS baseline_mean, stddev_pop(avg_latency) OVER w AS baseline_sd,
+         count(avg_latency) OVER w AS n
+  FROM ({HOURLY_FEATURES_SQL}) WHERE metric = 'latency'
+  WINDOW w AS (PARTITION BY application_id, service_id, project_id, service, hour)
+)
+SELECT application_id, service_id, project_id, service, ts_hour, avg_latency, baseline_mean, baseline_sd,
+       (avg_latency - baseline_mean) / baseline_sd AS z
+FROM l WHERE n >= 5 AND baseline_sd > 0 AND avg_latency > baseline_mean + 3 * baseline_sd
+"""

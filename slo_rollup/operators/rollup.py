@@ -214,3 +214,64 @@ def closed_hourly_features(
 ) -> DataFrame:
     """``hourly_features`` over every closed hour (all but the newest)."""
     return hourly_features(closed_rows(metrics), specs, keys, quantiles)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the rollup returns, used to test it. Times are compared as UTC.
+CLOSED_ROWS_SQL = """
+SELECT *, date_trunc('hour', ts AT TIME ZONE 'UTC') AS h
+FROM metrics_5m
+WHERE ts AT TIME ZONE 'UTC' < (SELECT date_trunc('hour', max(ts AT TIME ZONE 'UTC')) FROM metrics_5m)
+"""
+
+def _hourly_sql(keys: str) -> str:
+    """Reference SQL of the closed-hour rollup grouped by ``keys`` and hour."""
+    return f"""
+WITH closed AS ({CLOSED_ROWS_SQL}),
+per_metric AS (
+  SELECT {keys}, h, 'success_rate' AS metric,
+         success_rate AS v, success_target AS t, total_count,
+         NULL::BIGINT AS slow, NULL::DOUBLE AS rt, NULL::DOUBLE AS p90
+  FROM closed
+  UNION ALL
+  SELECT {keys}, h, 'latency',
+         response_success_rate, response_target_percent, total_count,
+         response_breach_count, sum_response_time, p90_latency
+  FROM closed
+)
+SELECT {keys}, metric, h AS ts_hour,
+       avg(v) AS success_rate_avg,
+       quantile_cont(v, 0.5) AS success_rate_p50,
+       quantile_cont(v, 0.95) AS success_rate_p95,
+       count(*)::INTEGER AS total_windows,
+       (count(*) FILTER (WHERE v < t))::INTEGER AS bad_windows,
+       (count(*) FILTER (WHERE v < t))::DOUBLE / count(*) AS breach_ratio,
+       max(t) AS slo_target,
+       isodow(h)::SMALLINT AS day_of_week,
+       hour(h)::SMALLINT AS hour,
+       sum(total_count)::BIGINT AS total_requests,
+       CASE WHEN metric = 'latency' THEN sum(slow)::BIGINT END AS response_breach_count,
+       CASE WHEN metric = 'latency' THEN sum(rt) / nullif(sum(total_count), 0) END AS avg_latency,
+       CASE WHEN metric = 'latency' THEN sum(p90 * total_count) / nullif(sum(total_count), 0) END AS p90_latency,
+       quantile_cont(v, 0.25) AS success_rate_p25,
+       quantile_cont(v, 0.75) AS success_rate_p75
+FROM per_metric
+GROUP BY {keys}, metric, h
+"""
+
+
+HOURLY_FEATURES_SQL = _hourly_sql("application_id, service_id, project_id, service")
+SUCCESS_RATE_HOURLY_SQL = f"SELECT * FROM ({HOURLY_FEATURES_SQL}) WHERE metric = 'success_rate'"
+LATENCY_HOURLY_SQL = f"SELECT * FROM ({HOURLY_FEATURES_SQL}) WHERE metric = 'latency'"
+APPLICATION_HOURLY_ROLLUP_SQL = _hourly_sql("application_id")
+
+TIME_SLICE_SQL = """
+SELECT * FROM metrics_5m
+WHERE ts >= TIMESTAMPTZ '2026-12-01 00:00:00+00' AND ts < TIMESTAMPTZ '2026-12-02 00:00:00+00'
+"""
+
+SOURCE_BOUNDS_SQL = """
+SELECT date_trunc('hour', min(ts AT TIME ZONE 'UTC')) AS earliest_hour,
+       date_trunc('hour', max(ts AT TIME ZONE 'UTC')) - INTERVAL 1 HOUR AS latest_safe_hour
+FROM metrics_5m
+"""

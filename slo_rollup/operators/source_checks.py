@@ -225,3 +225,108 @@ def target_history(
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+SERVICE_ACTIVITY_SQL = """
+SELECT application_id, service_id, project_id, service,
+       min(ts) AT TIME ZONE 'UTC' AS first_ts, max(ts) AT TIME ZONE 'UTC' AS last_ts, count(*) AS rows,
+       count(DISTINCT date_trunc('hour', ts AT TIME ZONE 'UTC')) AS active_hours,
+       sum(total_count)::BIGINT AS total_requests,
+       count(*)::DOUBLE / (SELECT count(*) FROM metrics_5m) AS row_share
+FROM metrics_5m GROUP BY ALL
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT application_id, service_id, project_id, service,
+       max(ts) AT TIME ZONE 'UTC' AS last_ts, max(ingested_at) AT TIME ZONE 'UTC' AS last_ingested,
+       ((SELECT epoch_us(max(ts)) FROM metrics_5m) - epoch_us(max(ts))) // 3600000000 AS hours_behind,
+       ((SELECT epoch_us(max(ts)) FROM metrics_5m) - epoch_us(max(ts))) // 3600000000 >= 1 AS stalled
+FROM metrics_5m GROUP BY ALL
+"""
+
+DUPLICATE_WINDOWS_SQL = """
+WITH g AS (
+  SELECT application_id, service_id, project_id, service, ts, count(*) AS row_count
+  FROM metrics_5m GROUP BY ALL HAVING count(*) > 1
+), d AS (
+  SELECT application_id, service_id, project_id, service, ts, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM metrics_5m) GROUP BY ALL
+), v AS (
+  SELECT application_id, service_id, project_id, service, ts, count(*) AS distinct_values
+  FROM (SELECT DISTINCT application_id, service_id, project_id, service, ts,
+               success_rate, response_success_rate, total_count FROM metrics_5m) GROUP BY ALL
+)
+SELECT application_id, service_id, project_id, service, ts AT TIME ZONE 'UTC' AS ts, row_count,
+       row_count - distinct_rows AS identical_rows, distinct_values
+FROM g JOIN d USING (application_id, service_id, project_id, service, ts)
+       JOIN v USING (application_id, service_id, project_id, service, ts)
+"""
+
+INGEST_DELAY_PROFILE_SQL = """
+WITH r AS (
+  SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS ts_hour,
+         (epoch_us(ingested_at) - epoch_us(ts)) / 1e6 AS delay,
+         epoch_us(ingested_at) > epoch_us(ts) - epoch_us(ts) % 3600000000 + 7200000000 AS late
+  FROM metrics_5m
+)
+SELECT ts_hour, count(*) AS rows, quantile_cont(delay, 0.5) AS p50_delay, quantile_cont(delay, 0.95) AS p95_delay,
+       max(delay) AS max_delay, count(*) FILTER (WHERE late) AS late_rows
+FROM r GROUP BY ts_hour
+"""
+
+TARGET_HISTORY_SQL = """
+WITH t AS (
+  SELECT application_id, service_id, project_id, service, 'success_rate' AS metric, success_target AS target, ts
+  FROM metrics_5m
+  UNION ALL
+  SELECT application_id, service_id, project_id, service, 'latency', response_target_percent, ts FROM metrics_5m
+)
+SELECT application_id, service_id, project_id, service, metric, target,
+       min(ts) AT TIME ZONE 'UTC' AS first_ts, max(ts) AT TIME ZONE 'UTC' AS last_ts, count(*) AS rows
+FROM t WHERE target IS NOT NULL GROUP BY ALL
+"""
+
+TARGET_CHANGES_WITHIN_HOUR_SQL = """
+WITH t AS (
+  SELECT application_id, service_id, project_id, service, date_trunc('hour', ts AT TIME ZONE 'UTC') AS ts_hour,
+         'success_rate' AS metric, success_target AS target FROM metrics_5m
+  UNION ALL
+  SELECT application_id, service_id, project_id, service, date_trunc('hour', ts AT TIME ZONE 'UTC'),
+         'latency', response_target_percent FROM metrics_5m
+)
+SELECT application_id, service_id, project_id, service, ts_hour, metric,
+       min(target) AS min_target, max(target) AS max_target, count(DISTINCT target) AS distinct_targets
+FROM t GROUP BY ALL HAVING min(target) <> max(target)
+"""
+
+MISSING_WINDOWS_SQL = """
+WITH p AS (
+  SELECT application_id, service_id, project_id, service, date_trunc('hour', ts AT TIME ZONE 'UTC') AS ts_hour,
+         count(DISTINCT epoch_us(ts) // 300000000) AS present
+  FROM metrics_5m GROUP BY ALL
+), s AS (
+  SELECT application_id, service_id, project_id, service, min(ts_hour) AS a, max(ts_hour) AS b FROM p GROUP BY ALL
+), h AS (
+  SELECT application_id, service_id, project_id, service, unnest(range(a, b + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS ts_hour
+  FROM s
+)
+SELECT application_id, service_id, project_id, service, ts_hour,
+       coalesce(present, 0)::INTEGER AS present_windows, (12 - coalesce(present, 0))::INTEGER AS missing_windows
+FROM h LEFT JOIN p USING (application_id, service_id, project_id, service, ts_hour)
+WHERE 12 - coalesce(present, 0) > 0
+"""
+
+PROJECT_KEY_COLLISIONS_SQL = """
+WITH ph AS (
+  SELECT application_id, service_id, service, date_trunc('hour', ts) AS h, count(DISTINCT project_id) AS np
+  FROM metrics_5m GROUP BY ALL
+), g AS (
+  SELECT application_id, service_id, service, list_sort(list(DISTINCT project_id)) AS project_ids, count(*) AS rows
+  FROM metrics_5m GROUP BY ALL
+)
+SELECT g.application_id, g.service_id, g.service, g.project_ids, g.rows,
+       (SELECT count(*) FROM ph WHERE ph.application_id = g.application_id AND ph.service_id = g.service_id
+          AND ph.service = g.service AND ph.np >= 2) AS shared_hours
+FROM g WHERE len(g.project_ids) >= 2
+"""
