@@ -58,11 +58,10 @@ def closed_rows(metrics: DataFrame) -> DataFrame:
     The bound is probed first (one small aggregate) so that the main scan gets a
     literal ``ts`` filter that Parquet can use to skip row groups.
     """
-    bounds = metrics.agg(F.max("ts").alias("newest")).first()
-    newest = bounds["newest"] if bounds else None
-    if newest is None:
+    row = metrics.agg(hour_floor(F.max("ts")).alias("end")).first()
+    end = row["end"] if row else None
+    if end is None:
         return metrics.where(F.lit(False))
-    end = metrics.sparkSession.range(1).select(hour_floor(F.lit(newest)).alias("h")).first()["h"]
     return metrics.where(F.col("ts") < F.lit(end))
 
 
