@@ -1 +1 @@
-"""placeholder"""
+"""Structured Streaming forms of the rollup, the breach alerts and the landing loader."""
