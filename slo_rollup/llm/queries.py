@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from slo_rollup.llm.importance import resample
 from slo_rollup.llm.language_id import fit_languages, identify_languages
+from slo_rollup.llm.license_scan import scan_licenses
 from slo_rollup.llm.merkle import fingerprint_edits
 from slo_rollup.llm.mixing import mix_sources
 from slo_rollup.llm.near_dedup import near_duplicates
+from slo_rollup.llm.page_text import main_texts
 from slo_rollup.llm.piece_bpe import MODEL_FILE, encoded_texts
 from slo_rollup.llm.quality_rules import judge_quality
+from slo_rollup.llm.warc import archived_pages
+from slo_rollup.session import fresh_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +62,18 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, line and symbol counts of every document, and whether it passes its group's limits."""
     return judge_quality(_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_texts(_table(spark, data_dir, "pages"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back."""
+    return archived_pages(_table(spark, data_dir, "pages"), fresh_work_dir(spark, "archives"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in every document."""
+    return scan_licenses(_table(spark, data_dir, "documents"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -41,7 +42,7 @@ def map_texts(
     of its rows after another. A kept column that has the name of an added one
     gives way to it.
     """
-    new = [a.split()[0] for a in added.split(", ")]
+    new = [a.split()[0] for a in re.sub("<.*?>+", "", added).split(", ")]
     keep = [c for c in keep if c not in new]
     at = keep.index(text_col) if text_col in keep else len(keep)
     rows = docs.select(*(docs[c].alias(f"c{k}") for k, c in enumerate(keep)), *([docs[text_col].alias("text")] if at == len(keep) else []))
