@@ -181,7 +181,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     kinds = ", ".join([*(f"{f} string" for f in _FIELDS), "payload binary", "block binary"])
-    records = written(files.mapInArrow(_read, kinds), "records")
+    records = files.mapInArrow(_read, kinds)  # read once for whole records and once for segments, not stored again
     whole = records.where("number is null").select("name", "kind", "refers_to", "digest", "payload")
     part = F.struct(F.col("number").cast("int").alias("number"), "block")
     groups = records.where("number is not null").groupBy(F.coalesce("origin", "name").alias("name"))
