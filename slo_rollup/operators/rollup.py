@@ -11,7 +11,9 @@ fanned out to one row per metric with ``inline``. Exact quantiles use Spark's
 ``percentile``, whose buffer is a value-to-count map merged map-side, so a hot
 service with many rows per window costs memory in proportion to its distinct
 rates, not its rows. ``quantiles="approx"`` swaps in the fixed-size
-``percentile_approx`` sketch for groups where even that is too much.
+``percentile_approx`` sketch for groups where even that is too much, and
+``quantiles="none"`` leaves them NULL for callers that read none: Catalyst can't
+prune an aggregate that only a discarded field of ``inline`` uses.
 """
 
 from __future__ import annotations
@@ -66,11 +68,13 @@ def closed_rows(metrics: DataFrame) -> DataFrame:
 
 
 def _quantile(value: Column, quantiles: str) -> Column:
+    if quantiles == "none":
+        return F.lit(None).cast("array<double>")
     if quantiles == "exact":
         return F.percentile(value, list(QUANTILES))
     if quantiles == "approx":
         return F.percentile_approx(value, list(QUANTILES), APPROX_ACCURACY)
-    raise ValueError(f"quantiles must be 'exact' or 'approx', not {quantiles!r}")
+    raise ValueError(f"quantiles must be 'exact', 'approx' or 'none', not {quantiles!r}")
 
 
 def _metric_struct(i: int, spec: MetricSpec) -> Column:

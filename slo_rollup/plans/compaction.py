@@ -8,9 +8,10 @@ Steps, each safe to stop at:
    with dynamic partition overwrite, so other months are not touched;
 3. clean up: the staged copy is removed.
 
-A compaction that finds a ready staged copy left by a stopped one finishes it
-first (step 2 again), so a month lost half-way through a replacement is
-restored from the staged copy. A stop during step 1 leaves the table as it was.
+A stop during step 1 leaves the table as it was. After a stop during step 2,
+the next compaction takes the ready staged copy together with what the table
+holds by then, so it restores a half-replaced month and keeps every row written
+since. It marks that copy ``_DONE`` and leaves its files, as it did not write them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from slo_rollup.sources.feature_store import FeatureStore
 
 COMPACTION_DIR = "_compaction"
 READY = "_READY"
+DONE = "_DONE"
 
 
 def _replace_from(store: FeatureStore, staged: str) -> None:
@@ -41,33 +43,37 @@ def _replace_from(store: FeatureStore, staged: str) -> None:
     )
 
 
-def _finish_leftovers(store: FeatureStore) -> None:
+def _leftovers(store: FeatureStore) -> list[str]:
+    """Ready staged copies that a stopped compaction may not have put in place."""
     root = posixpath.join(store.path, COMPACTION_DIR)
-    for name in fs.list_names(store.spark, root):
-        staged = posixpath.join(root, name)
-        if fs.exists(store.spark, posixpath.join(staged, READY)):
-            _replace_from(store, staged)
-            fs.delete(store.spark, staged, recursive=True)
+    copies = [posixpath.join(root, name) for name in fs.list_names(store.spark, root)]
+    return [c for c in copies if READY in (names := fs.list_names(store.spark, c)) and DONE not in names]
 
 
 def compact_months(store: FeatureStore, months: Sequence[int], key: Sequence[str] = schemas.TABLE_KEY) -> None:
     """Keep only the newest version per key in each of ``months`` (yyyymm).
 
-    Reads prune to the chosen partitions; the table stays readable throughout
-    and other months stay byte for byte as they were.
+    Reads prune to the chosen partitions, and other months stay byte for byte
+    as they were, except those that a stopped compaction left half replaced.
     """
     spark = store.spark
     store.ensure()
-    _finish_leftovers(store)
-    chosen = store.own().where(F.col("ts_month").isin([int(m) for m in months]))
+    leftovers = _leftovers(store)
+    held = [name.partition("=") for copy in leftovers for name in fs.list_names(spark, copy)]
+    chosen = {int(m) for m in months} | {int(m) for column, _, m in held if column == "ts_month"}
+    rows = store.own().where(F.col("ts_month").isin(sorted(chosen)))
+    for copy in leftovers:
+        rows = rows.unionByName(spark.read.schema(schemas.STORED_FEATURES).parquet(copy).select(*schemas.STORED_COLUMNS))
     staged = posixpath.join(store.path, COMPACTION_DIR, uuid.uuid4().hex)
     (
-        latest_versions(chosen, key)
+        latest_versions(rows, key)
         .sortWithinPartitions("ts_month", *schemas.TABLE_KEY)
         .write.mode("overwrite")
         .partitionBy("ts_month")
         .parquet(staged)
     )
     fs.touch(spark, posixpath.join(staged, READY))
+    for copy in leftovers:
+        fs.touch(spark, posixpath.join(copy, DONE))
     _replace_from(store, staged)
     fs.delete(spark, staged, recursive=True)

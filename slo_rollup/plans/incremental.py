@@ -95,10 +95,6 @@ class IncrementalRollup:
         self._last_version: datetime | None = None
 
     # -- building blocks --------------------------------------------------
-    def features_between(self, start: datetime, end: datetime) -> DataFrame:
-        """Features of the hours in ``[start, end)`` from every source row in them."""
-        return hourly_features(time_slice(self.metrics, start, end), self.specs, self.keys)
-
     def next_version(self, latest_stored: datetime | None) -> datetime:
         """Write time, strictly later than every stored version and earlier stamp."""
         now = as_utc(self.clock())
@@ -123,9 +119,9 @@ class IncrementalRollup:
         else:
             rows = self.metrics.where(_any_range(chunks))
         features = hourly_features(rows, self.specs, self.keys)
-        index = F.lit(None).cast("int")
-        for i, (start, end) in reversed(list(enumerate(chunks))):
-            index = F.when((F.col("ts_hour") >= F.lit(start)) & (F.col("ts_hour") < F.lit(end)), F.lit(i)).otherwise(index)
+        # A row's chunk is the last one that starts at or before its hour.
+        starts = F.array(*(F.lit(int(start.timestamp())) for start, _ in chunks))
+        index = F.size(F.filter(starts, lambda start: start <= F.unix_timestamp("ts_hour"))) - 1
         folder = self.store.stage(features, version, index)
         for i, (start, end) in enumerate(chunks):
             self.store.commit_staged(folder, i, start, end)
@@ -147,7 +143,10 @@ class IncrementalRollup:
 
     # -- runs ---------------------------------------------------------------
     def run(self) -> RunReport:
-        """One scheduled run: repair, plan, commit chunks oldest first, audit."""
+        """One scheduled run: repair, plan, commit chunks oldest first, audit.
+
+        Chunks redone for a stopped run count as processed in the audit row.
+        """
         t0 = time.monotonic()
         started = as_utc(self.clock()).replace(microsecond=0)
         self.store.ensure()
@@ -168,17 +167,20 @@ class IncrementalRollup:
             version = self.next_version(plan["latest_version"])
             self.commit_chunks(chunks, version)
 
+        done = leftovers + chunks
+        hours = sum(int((end - start).total_seconds() // 3600) for start, end in done)
+        whole_chunks = sum(end - start == timedelta(hours=self.chunk_hours) for start, end in done)
         record = {
             "run_id": str(uuid.uuid4()),
             "started_at": started,
-            "status": plan["status"],
+            "status": "success" if done else plan["status"],
             "source_latest_safe_hour": plan["latest_safe_hour"],
             "last_processed_hour_before_run": before["cursor_hour"],
-            "first_hour_processed": plan["range_start"],
-            "last_hour_processed": plan["range_end"],
-            "total_hours_processed": int(plan["hours"]),
-            "batch_mode": int(plan["batch_mode"]),
-            "batch_count": int(plan["batch_count"]),
+            "first_hour_processed": min(start for start, _ in done) if done else plan["range_start"],
+            "last_hour_processed": max(end for _, end in done) - timedelta(hours=1) if done else plan["range_end"],
+            "total_hours_processed": hours,
+            "batch_mode": int(hours >= self.chunk_hours),
+            "batch_count": whole_chunks,
         }
         record["finished_at"] = as_utc(self.clock()).replace(microsecond=0)
         record["duration_seconds"] = round(time.monotonic() - t0, 2)

@@ -10,9 +10,10 @@ they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slo_rollup import schemas
 from slo_rollup.operators import feature_checks, progress, reports, rollup, run_log, source_checks, versions
@@ -39,9 +40,9 @@ FEATURES_WITH_VERSION = (*schemas.FEATURE_COLUMNS, "updated_at")
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly features of every closed hour of the source."""
+    """Hourly features of every closed hour of the source, without the quantiles, which no report reads."""
     configure(spark)
-    return rollup.closed_hourly_features(read_metrics(spark, data_dir))
+    return rollup.closed_hourly_features(read_metrics(spark, data_dir), quantiles="none")
 
 
 def _cursor(spark: SparkSession, data_dir: str) -> datetime | None:
@@ -210,8 +211,17 @@ def feature_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- landing -----------------------------------------------------------------
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing records: valid rows to a metrics table, failed records to a quarantine table.
+
+    Returns the loaded rows as the table holds them.
+    """
     configure(spark)
-    return landing_rules.loaded(landing_rules.judge(read_landing(spark, data_dir)))
+    work = fresh_work_dir(spark, "landing")
+    read_landing(spark, data_dir).transform(landing_rules.judge).write.parquet(f"{work}/judged")
+    judged = spark.read.parquet(f"{work}/judged")
+    landing_rules.loaded(judged).write.parquet(f"{work}/metrics_5m")
+    landing_rules.quarantined(judged).write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/metrics_5m")
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,19 +277,19 @@ def rolling_24h_breach_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_jump_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     rows = rollup.closed_rows(read_metrics(spark, data_dir))
-    return reports.latency_jumps(rollup.hourly_features(rows, specs=(schemas.LATENCY,)))
+    return reports.latency_jumps(rollup.hourly_features(rows, specs=(schemas.LATENCY,), quantiles="none"))
 
 
 def zero_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     rows = rollup.closed_rows(read_metrics(spark, data_dir))
-    return reports.zero_traffic_hours(rollup.hourly_features(rows, specs=(schemas.LATENCY,)))
+    return reports.zero_traffic_hours(rollup.hourly_features(rows, specs=(schemas.LATENCY,), quantiles="none"))
 
 
 def latency_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     rows = rollup.closed_rows(read_metrics(spark, data_dir))
-    return reports.latency_anomalies(rollup.hourly_features(rows, specs=(schemas.LATENCY,)))
+    return reports.latency_anomalies(rollup.hourly_features(rows, specs=(schemas.LATENCY,), quantiles="none"))
 
 
 def approx_distinct_services_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,7 +379,11 @@ def lagging_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     cursor = _cursor(spark, data_dir)
-    fresh = rollup.closed_hourly_features(read_metrics(spark, data_dir))
+    # Only hours up to the cursor are compared, so only they are read.
+    rows = rollup.closed_rows(read_metrics(spark, data_dir))
+    if cursor is not None:
+        rows = rows.where(F.col("ts") < F.lit(cursor + timedelta(hours=1)))
+    fresh = rollup.hourly_features(rows, quantiles="none")
     return feature_checks.stale_rows(read_features(spark, data_dir), fresh, cursor)
 
 

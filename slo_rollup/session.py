@@ -17,13 +17,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC output, runtime re-planning, skew handling.
-# The exact-quantile aggregate keeps one value-count map per group; its hash
-# path falls back to sorting after 128 groups per task by default, which
-# doubles the rollup's cost. Buffers are bounded by the task's input split,
-# so a higher threshold is safe.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

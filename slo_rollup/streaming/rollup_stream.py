@@ -17,6 +17,7 @@ commit log makes the output exactly-once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slo_rollup.operators.rollup import hour_aggregates, to_long
 from slo_rollup.schemas import DEFAULT_METRICS, ENTITY, MetricSpec
+from slo_rollup.sources.feature_store import FeatureStore, as_utc
 
 GRACE = "25 minutes"
 NO_GRACE = "0 seconds"
@@ -81,3 +83,20 @@ def write_to_table(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start(path)
+
+
+def write_to_store(stream: DataFrame, store: FeatureStore, checkpoint: str) -> StreamingQuery:
+    """Append emitted hours to the feature table as new versions, processing what has arrived.
+
+    A batch that is replayed after a stop appends the same values once more as
+    a later version, which readers of the newest version don't notice.
+    """
+
+    def append(rows: DataFrame, batch: int) -> None:
+        newest = store.read().agg(F.max("updated_at")).first()[0]
+        now = datetime.now(timezone.utc)
+        store.append(rows, now if newest is None else max(now, as_utc(newest) + timedelta(microseconds=1)))
+
+    store.ensure()
+    writer = stream.writeStream.foreachBatch(append).outputMode("append").option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()

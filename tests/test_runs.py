@@ -14,6 +14,7 @@ from slo_rollup.plans.incremental import IncrementalRollup
 from slo_rollup.session import fresh_work_dir
 from slo_rollup.sources import fs
 from slo_rollup.sources.feature_store import AuditLog, FeatureStore
+from slo_rollup.streaming import rollup_stream
 from tests.rows import GOLDEN, at, metric_row, metrics_frame
 
 
@@ -144,3 +145,35 @@ def test_stop_mid_commit_is_repaired(spark):
     got = latest_versions_by_project(r.store.own()).select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert not r.store.open_chunks()
+
+
+def test_over_a_year_in_one_run(spark):
+    rows = [metric_row(1, at(1, 0) + timedelta(days=5 * k), 1, 1.0, 1.0, 1.0, 1.0, 0, 1.0, 1.0) for k in range(81)]
+    r = runner(spark, rows)
+    audit = r.run().audit
+    assert audit["total_hours_processed"] == 80 * 5 * 24
+    assert r.store.own().select("ts_hour").distinct().count() == 80
+
+
+def test_repair_alone_is_in_the_audit_row(spark):
+    r = runner(spark, GOLDEN)
+    r.run()
+    r.store.mark_started(at(7, 9), at(7, 11))
+    audit = r.run().audit
+    assert (audit["status"], audit["total_hours_processed"]) == ("success", 2)
+    assert (audit["first_hour_processed"], audit["last_hour_processed"]) == (at(7, 9), at(7, 10))
+
+
+def test_batch_run_resumes_after_the_stream(spark):
+    work = fresh_work_dir(spark, "stream-then-batch")
+    rows = [metric_row(1, at(7, 0) + timedelta(minutes=5 * k), 1, 1.0, 1.0, 1.0, 1.0, 0, 1.0, 1.0) for k in range(60)]
+    metrics = metrics_frame(spark, rows)
+    metrics.write.parquet(posixpath.join(work, "inbox"))
+    stream = spark.readStream.schema(metrics.schema).parquet(posixpath.join(work, "inbox"))
+    store = FeatureStore(spark, posixpath.join(work, "features"))
+    features = rollup_stream.hourly_feature_stream(stream, rollup_stream.GRACE)
+    rollup_stream.write_to_store(features, store, posixpath.join(work, "checkpoint")).awaitTermination()
+    last = store.own().agg(F.max("ts_hour")).first()[0]
+    assert last is not None
+    audit = IncrementalRollup(metrics, store).run().audit
+    assert audit["last_processed_hour_before_run"] == last

@@ -6,10 +6,12 @@ import posixpath
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from slo_rollup import schemas
 from slo_rollup.operators import versions
+from slo_rollup.plans import compaction
 from slo_rollup.plans.compaction import compact_months
 from slo_rollup.session import fresh_work_dir
 from slo_rollup.sources.feature_store import FeatureStore
@@ -76,3 +78,27 @@ def test_compaction_touches_only_chosen_month(spark):
     assert after.where(F.col("ts_month") == 202401).count() == 1
     assert after.where(F.col("ts_month") == 202402).count() == 2
     assert sorted(map(tuple, versions.latest_versions(after).collect())) == sorted(map(tuple, before))
+
+
+@pytest.mark.parametrize("stop_at", ["touch", "_replace_from", "replaced"])
+def test_stopped_compaction_keeps_later_rows(spark, monkeypatch, stop_at):
+    store = FeatureStore(spark, posixpath.join(fresh_work_dir(spark, "stopped-compaction"), "features"))
+    jan = datetime(2024, 1, 31, 23, tzinfo=UTC)
+    frame(spark, [feature(0, 1.0, T1, month=jan), feature(0, 2.0, T2, month=jan)]).write.partitionBy("ts_month").parquet(store.path)
+    replace = compaction._replace_from
+
+    def stop(*args):
+        if stop_at == "replaced":
+            replace(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(*((compaction.fs, "touch") if stop_at == "touch" else (compaction, "_replace_from")), stop)
+        with pytest.raises(RuntimeError):
+            compact_months(store, [202401])
+    later = frame(spark, [feature(0, 5.0, T1, month=jan, service="svc-2"), feature(0, 9.0, datetime(2024, 2, 2, tzinfo=UTC), month=jan)])
+    later.write.mode("append").partitionBy("ts_month").parquet(store.path)
+    before = sorted(map(tuple, versions.latest_versions(store.own()).collect()))
+    for _ in range(2):
+        compact_months(store, [202401])
+        assert sorted(map(tuple, store.own().collect())) == before
