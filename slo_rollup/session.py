@@ -20,6 +20,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Python tasks hold a few copies of an Arrow batch at once, beside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
