@@ -18,22 +18,26 @@ from slo_rollup.llm.mixing import mix_sources
 from slo_rollup.llm.near_dedup import near_duplicates
 from slo_rollup.llm.piece_bpe import MODEL_FILE, encoded_texts
 from slo_rollup.llm.tables import small, written
+from slo_rollup.session import configure
 
 
 def choose_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents by their likeness to those labelled as good; what is clearly unlike them goes."""
+    configure(spark)
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
     return resample(docs, good, docs.columns).select(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or far from every language that the others are labelled with."""
+    configure(spark)
     found = identify_languages(docs, fit_languages(docs), docs.columns)
     return found.where("accepted").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-copies."""
+    configure(spark)
     copies = written(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "copies")
     return docs.join(small(copies), "doc_id", "left_anti").select(*docs.columns)
 
@@ -45,6 +49,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, the end id last, and the text that they decode to."""
+    configure(spark)
     return encoded_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 

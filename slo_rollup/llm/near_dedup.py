@@ -78,6 +78,7 @@ def _sketches(shingle: int):
                     ],
                     names=["id", "n", "set1", "set2", "bands"],
                 )
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -94,6 +95,7 @@ def _sets(shingle: int):
                     ],
                     names=["id", "shingles"],
                 )
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -17,10 +17,11 @@ from slo_rollup.llm.page_text import main_texts
 from slo_rollup.llm.piece_bpe import MODEL_FILE, encoded_texts
 from slo_rollup.llm.quality_rules import judge_quality
 from slo_rollup.llm.warc import archived_pages
-from slo_rollup.session import fresh_work_dir
+from slo_rollup.session import configure, fresh_work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    configure(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

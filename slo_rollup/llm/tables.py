@@ -54,6 +54,7 @@ def map_texts(
                 kept = [batch.column(k).slice(row, len(columns[0])) for k in range(len(keep))]
                 row += len(columns[0])
                 yield pa.RecordBatch.from_arrays([*kept, *columns], names=[*(f"c{k}" for k in range(len(keep))), *new])
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     kinds = [f"c{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(keep)]
     return rows.mapInArrow(run, ", ".join([*kinds, added])).toDF(*keep, *new)
