@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_WORDS = 300_000  # encoded words that a task remembers before it starts afresh
+KEPT_WORDS = 200_000  # encoded words that a task remembers before it starts afresh
 TEXTS = 256  # texts encoded together
 _ID = np.uint32
 _START = 1 << 24  # stands before the first piece of a word
@@ -122,7 +122,7 @@ class PieceEncoder:
                     i += 1
                 else:
                     j += 1
-        if len(self._beside) > 4 * KEPT_WORDS:
+        if len(self._beside) > 2 * KEPT_WORDS:
             self._beside.clear()
         self._beside[one << 32 | two] = known
         return known
