@@ -217,8 +217,7 @@ def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     configure(spark)
     work = fresh_work_dir(spark, "landing")
-    read_landing(spark, data_dir).transform(landing_rules.judge).write.parquet(f"{work}/judged")
-    judged = spark.read.parquet(f"{work}/judged")
+    judged = landing_rules.judge(read_landing(spark, data_dir))
     landing_rules.loaded(judged).write.parquet(f"{work}/metrics_5m")
     landing_rules.quarantined(judged).write.parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/metrics_5m")
