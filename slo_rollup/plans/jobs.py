@@ -53,7 +53,8 @@ def _cursor(spark: SparkSession, data_dir: str) -> datetime | None:
 # -- rollup ----------------------------------------------------------------
 def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics for every service and closed hour, long format."""
-    return _features(spark, data_dir)
+    configure(spark)
+    return rollup.closed_hourly_features(read_metrics(spark, data_dir))
 
 
 def success_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
