@@ -1,8 +1,8 @@
 """Checks of the stored feature table, alone and against the source.
 
-Joins between the tables are on (service, hour) and are shuffle joins; both
-sides are first reduced to one row per key by aggregation, so the shuffle
-carries keys, not raw rows.
+Joins between the tables are on (service, hour) and are shuffle joins. Both
+sides are first reduced to one row per key by aggregation, except the source
+rows whose own arrival time decides whether a run left them out.
 """
 
 from __future__ import annotations

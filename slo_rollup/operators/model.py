@@ -14,7 +14,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,14 +74,17 @@ def labelled_hours(features: DataFrame, keys: Sequence[str] = ENTITY) -> DataFra
 
 
 def next_hour_breach(features: DataFrame, cutoff: datetime, keys: Sequence[str] = ENTITY) -> DataFrame:
-    """Train before ``cutoff``, score hours at or after it with ``p_breach`` in [0, 1]."""
+    """Train before ``cutoff``, score hours at or after it with ``p_breach`` in [0, 1].
+
+    Training reads ``features`` several times, so pass a stored table. The
+    regression scales its inputs by itself.
+    """
     data = labelled_hours(features, keys).fillna(0.0, subset=list(FEATURES))
     train = data.where(F.col("ts_hour") < F.lit(cutoff))
     test = data.where(F.col("ts_hour") >= F.lit(cutoff))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+            VectorAssembler(inputCols=list(FEATURES), outputCol="_x"),
             LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.01, maxIter=50),
         ]
     )

@@ -1,20 +1,21 @@
 """Checks and catalogs over the 5-minute source rows.
 
 Row-level checks run in a single pass with no shuffle. Per-service catalogs
-are one aggregation; shares of the whole table divide by a one-row total
-derived from the same grouped data, which Spark computes once and reuses.
+are one aggregation. Totals of the whole table come straight from the source in
+one row, which reads one column of it at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slo_rollup.functions.time import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
+    add_hours,
     five_minute_floor,
     hour_floor,
     hours_between,
@@ -34,7 +35,7 @@ def service_activity(rows: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame
         F.count_distinct(hour_floor("ts")).alias("active_hours"),
         F.sum("total_count").alias("total_requests"),
     )
-    total = per.agg(F.sum("rows").alias("_all"))
+    total = rows.agg(F.count(F.lit(1)).alias("_all"))
     return per.crossJoin(F.broadcast(total)).select(
         *keys,
         "first_ts",
@@ -49,7 +50,7 @@ def service_activity(rows: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame
 def source_freshness(rows: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
     """How many whole hours each service's newest window trails the newest overall."""
     per = rows.groupBy(*keys).agg(F.max("ts").alias("last_ts"), F.max("ingested_at").alias("last_ingested"))
-    newest = per.agg(F.max("last_ts").alias("_global"))
+    newest = rows.agg(F.max("ts").alias("_global"))
     behind = hours_between("last_ts", "_global")
     return per.crossJoin(F.broadcast(newest)).select(
         *keys,
@@ -93,11 +94,11 @@ def duplicate_windows(rows: DataFrame, keys: Sequence[str] = ENTITY) -> DataFram
     counts distinct (success_rate, response_success_rate, total_count)
     triples. NULLs compare equal in both.
     """
-    whole = F.struct(*[F.col(f.name) for f in METRICS_5M.fields])
     triple = F.struct("success_rate", "response_success_rate", "total_count")
-    g = rows.groupBy(*keys, "ts").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(whole).alias("_distinct_rows"),
+    distinct = rows.groupBy(*[f.name for f in METRICS_5M.fields]).agg(F.count(F.lit(1)).alias("_copies"))
+    g = distinct.groupBy(*keys, "ts").agg(
+        F.sum("_copies").alias("row_count"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
         F.count_distinct(triple).alias("distinct_values"),
     )
     return g.where(F.col("row_count") > 1).select(
@@ -113,20 +114,26 @@ def missing_windows(rows: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
     """Per service and active hour, the 5-minute slots without any row.
 
     A service's active hours run from the hour of its first row to that of its
-    last, so hours without rows inside that span count 12 missing slots. Each
-    service expands to at most its span in hours.
+    last, so hours without rows inside that span count 12 missing slots. They
+    are filled in between an hour with rows and the next one.
     """
     present = rows.groupBy(*keys, hour_floor("ts").alias("ts_hour")).agg(
         F.count_distinct(five_minute_floor("ts")).alias("present_windows")
     )
-    span = present.groupBy(*keys).agg(F.min("ts_hour").alias("_first"), F.max("ts_hour").alias("_last"))
-    hours = span.select(
+    following = F.lead("ts_hour").over(Window.partitionBy(*keys).orderBy("ts_hour"))
+    spans = present.select(
         *keys,
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("ts_hour"),
+        F.col("ts_hour").alias("_hour"),
+        F.coalesce(add_hours(following, -1), F.col("ts_hour")).alias("_last"),
+        "present_windows",
+    )
+    hours = spans.select(
+        "*", F.explode(F.sequence("_hour", "_last", F.expr("INTERVAL 1 HOUR"))).alias("ts_hour")
     )
-    joined = hours.join(present, [*keys, "ts_hour"], "left")
-    filled = joined.select(
-        *keys, "ts_hour", F.coalesce(F.col("present_windows"), F.lit(0)).cast("int").alias("present_windows")
+    filled = hours.select(
+        *keys,
+        "ts_hour",
+        F.when(F.col("ts_hour") == F.col("_hour"), F.col("present_windows")).otherwise(0).cast("int").alias("present_windows"),
     )
     return filled.select(
         *keys,

@@ -4,8 +4,8 @@ Every write appends a new version of its rows; readers must see only the
 newest version per key. The newest row is picked with one aggregation,
 ``max(struct(updated_at, <other columns>))`` per key, rather than a sorted
 window: the struct order breaks ties on ``updated_at`` by the remaining
-columns, so the same whole row wins on every run, and the aggregate combines
-map-side before the shuffle.
+columns, so the same whole row wins on every run, and each task keeps one row
+per key before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slo_rollup.schemas import PROJECT_KEY, STORED_COLUMNS, TABLE_KEY
+from slo_rollup.schemas import PROJECT_KEY, TABLE_KEY
 
 
 def latest_versions(features: DataFrame, key: Sequence[str] = TABLE_KEY) -> DataFrame:
@@ -54,21 +54,15 @@ def version_history(features: DataFrame, key: Sequence[str] = PROJECT_KEY) -> Da
     key = list(key)
     rest = [c for c in features.columns if c not in key and c != "updated_at"]
     values = F.struct(*[F.col(c) for c in rest])
-    # One row per key, write time and distinct values.
-    distinct = features.groupBy(*key, "updated_at", values.alias("_values")).agg(F.count(F.lit(1)).alias("_rows"))
-    at_time = distinct.withColumn(
-        "_values_at_time", F.count(F.lit(1)).over(Window.partitionBy(*key, "updated_at"))
+    # Rows differ if the smallest and the largest of their values do.
+    writes = features.groupBy(*key, "updated_at").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(values).alias("_low"), F.max(values).alias("_high")
     )
-    return at_time.groupBy(*key).agg(
+    return writes.groupBy(*key).agg(
         F.sum("_rows").alias("versions"),
-        F.count_distinct("updated_at").alias("distinct_versions"),
+        F.count("updated_at").alias("distinct_versions"),
         F.min("updated_at").alias("first_written"),
         F.max("updated_at").alias("last_written"),
-        (F.count_distinct("_values") > 1).alias("values_changed"),
-        (F.max_by("_values_at_time", "updated_at") > 1).alias("tied_latest"),
+        (~F.min("_low").eqNullSafe(F.max("_high"))).alias("values_changed"),
+        F.max_by(~F.col("_low").eqNullSafe(F.col("_high")), "updated_at").alias("tied_latest"),
     )
-
-
-def stored_columns(features: DataFrame) -> DataFrame:
-    """The stored feature columns in table order."""
-    return features.select(*STORED_COLUMNS)

@@ -300,7 +300,9 @@ def approx_distinct_services_per_hour(spark: SparkSession, data_dir: str) -> Dat
 def next_hour_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     rows = rollup.closed_rows(read_metrics(spark, data_dir))
-    return next_hour_breach(rollup.hourly_features(rows, specs=(schemas.SUCCESS_RATE,)), MODEL_CUTOFF)
+    path = fresh_work_dir(spark, "breach-model")
+    rollup.hourly_features(rows, specs=(schemas.SUCCESS_RATE,)).write.parquet(path)
+    return next_hour_breach(spark.read.parquet(path), MODEL_CUTOFF)
 
 
 # -- source checks ---------------------------------------------------------------

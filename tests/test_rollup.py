@@ -96,8 +96,17 @@ def test_approx_quantiles_stay_within_rank_error(spark, sf001):
     keys = ["application_id", "service_id", "project_id", "service", "metric", "ts_hour"]
     j = exact.join(approx, keys)
     assert j.count() == exact.count()
-    same = j.where(F.col("e.total_windows") != F.col("a.total_windows")).count()
-    assert same == 0
+    assert j.where(F.col("e.total_windows") != F.col("a.total_windows")).count() == 0
+    # The sketch gives a value of the hour, at most one rank from the exact, interpolated one.
+    values = m.select(
+        *keys[:4],
+        rollup.hour_floor("ts").alias("ts_hour"),
+        F.inline(F.array(*(F.struct(F.lit(s.name).alias("metric"), F.col(s.value).alias("v")) for s in rollup.DEFAULT_METRICS))),
+    ).where("v IS NOT NULL").groupBy(*keys).agg(F.sort_array(F.collect_list("v")).alias("v"))
+    for row in values.join(approx, keys).collect():
+        for column, q in (("success_rate_p25", 0.25), ("success_rate_p50", 0.5), ("success_rate_p75", 0.75), ("success_rate_p95", 0.95)):
+            rank = q * (len(row["v"]) - 1)
+            assert row["v"][max(0, int(rank) - 1)] <= row[column] <= row["v"][min(len(row["v"]) - 1, int(rank) + 1)]
 
 
 def test_one_scan_and_pushed_filter(spark, sf001):
