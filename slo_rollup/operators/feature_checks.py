@@ -8,7 +8,7 @@ rows whose own arrival time decides whether a run left them out.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,6 +153,21 @@ def stale_rows(
     ).where(F.col("status").isNotNull())
 
 
+def late_hours(rows: DataFrame, features: DataFrame, cursor: datetime, keys: Sequence[str] = ENTITY) -> DataFrame:
+    """Services and hours up to the cursor with ignored rows, and when the newest of these arrived.
+
+    Both sides are reduced to one row per service and hour before they are joined.
+    """
+    stored = features.where(F.col("ts_hour") <= F.lit(cursor)).groupBy(*keys, "ts_hour").agg(F.max("updated_at").alias("_at"))
+    source = (
+        rows.where(F.col("ts") < F.lit(cursor + timedelta(hours=1)))
+        .groupBy(*keys, hour_floor("ts").alias("ts_hour"))
+        .agg(F.max("ingested_at").alias("newest_arrival"))
+    )
+    missed = F.col("_at").isNull() | (F.col("newest_arrival") > F.col("_at"))
+    return source.join(stored, [*keys, "ts_hour"], "left").where(missed).drop("_at")
+
+
 def ignored_late_rows(
     rows: DataFrame, features: DataFrame, cursor: datetime | None, keys: Sequence[str] = ENTITY
 ) -> DataFrame:

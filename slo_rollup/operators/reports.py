@@ -89,6 +89,106 @@ def monthly_report(features: DataFrame, keys: Sequence[str] = ENTITY) -> DataFra
     )
 
 
+def error_budget(
+    rows: DataFrame, specs: Sequence[MetricSpec] = DEFAULT_METRICS, keys: Sequence[str] = ENTITY
+) -> DataFrame:
+    """Per service, metric and month: failed requests against those that the objective allows.
+
+    Each 5-minute row allows the share of its requests that its own target
+    leaves. ``exhausted_hour`` is the first hour by whose end the month's
+    failures exceed all that the month allows. Rows without a request count,
+    rate or target are left out.
+    """
+    aggs = []
+    for i, spec in enumerate(specs):
+        v, t, n = F.col(spec.value), F.col(spec.target), F.col("total_count")
+        known = n.isNotNull() & v.isNotNull() & t.isNotNull()
+        aggs += [
+            F.sum(F.when(known, n)).alias(f"_n{i}"),
+            F.sum(F.when(known, n * (100 - t) / 100)).alias(f"_allowed{i}"),
+            F.sum(F.when(known, n * (100 - v) / 100)).alias(f"_failed{i}"),
+        ]
+    hourly = rows.groupBy(*keys, hour_floor("ts").alias("ts_hour")).agg(*aggs)
+    per_metric = [
+        F.struct(
+            F.lit(spec.name).alias("metric"),
+            F.col(f"_n{i}").alias("_n"),
+            F.col(f"_allowed{i}").alias("_allowed"),
+            F.col(f"_failed{i}").alias("_failed"),
+        )
+        for i, spec in enumerate(specs)
+    ]
+    long = hourly.select(*keys, "ts_hour", year_month("ts_hour").alias("ts_month"), F.inline(F.array(*per_metric)))
+    month = Window.partitionBy(*keys, "metric", "ts_month")
+    so_far = month.orderBy("ts_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spent = long.where(F.col("_n").isNotNull()).select(
+        "*",
+        F.sum("_failed").over(so_far).alias("_failed_so_far"),
+        F.sum("_allowed").over(month).alias("_month_allowed"),
+    )
+    out_of_budget = F.col("_failed_so_far") > F.col("_month_allowed")
+    total = spent.groupBy(*keys, "metric", "ts_month").agg(
+        F.sum("_n").alias("total_requests"),
+        F.sum("_allowed").alias("allowed_failures"),
+        F.sum("_failed").alias("failures"),
+        F.min(F.when(out_of_budget, F.col("ts_hour"))).alias("exhausted_hour"),
+    )
+    return total.select(
+        *keys,
+        "metric",
+        "ts_month",
+        "total_requests",
+        "allowed_failures",
+        "failures",
+        F.try_divide("failures", "allowed_failures").alias("budget_used"),
+        "exhausted_hour",
+    )
+
+
+def breaching_together(features: DataFrame) -> DataFrame:
+    """Pairs of services of one application that breached in the same hours.
+
+    The hours of a service are packed into 64-bit masks, one for hours with
+    data and one for breached hours, so a pair is compared 64 hours at a time.
+    ``lift`` above 1 means that they breach together more often than by chance.
+    """
+    index = _hour_index()
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(index, F.lit(64)).cast("int"))
+    masks = features.groupBy(*ENTITY, "metric", F.floor(index / 64).alias("_block")).agg(
+        F.bit_or(bit).alias("_seen"),
+        F.bit_or(F.when(F.col("bad_windows") > 0, bit).otherwise(F.lit(0).cast("long"))).alias("_bad"),
+    )
+    who = ("service_id", "project_id", "service")
+    sides = [
+        masks.select(
+            "application_id",
+            "metric",
+            "_block",
+            *(F.col(c).alias(f"{c}_{side}") for c in who),
+            F.col("_seen").alias(f"_seen_{side}"),
+            F.col("_bad").alias(f"_bad_{side}"),
+        )
+        for side in "ab"
+    ]
+    first, second = (F.struct(*(F.col(f"{c}_{side}").alias(c) for c in who)) for side in "ab")
+    pairs = sides[0].join(sides[1], ["application_id", "metric", "_block"]).where(first < second)
+
+    def hours(a: str, b: str):
+        return F.sum(F.bit_count(F.col(a).bitwiseAND(F.col(b))))
+
+    names = [f"{c}_{side}" for side in "ab" for c in who]
+    counted = pairs.groupBy("application_id", "metric", *names).agg(
+        hours("_seen_a", "_seen_b").alias("common_hours"),
+        hours("_bad_a", "_seen_b").alias("breached_a"),
+        hours("_seen_a", "_bad_b").alias("breached_b"),
+        hours("_bad_a", "_bad_b").alias("breached_both"),
+    )
+    by_chance = F.col("breached_a") * F.col("breached_b")
+    return counted.where(F.col("breached_both") > 0).withColumn(
+        "lift", F.col("breached_both") * F.col("common_hours") / by_chance
+    )
+
+
 def weekday_hour_profile(features: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
     """Seasonal profile: mean breach ratio and latency per weekday and hour of day.
 
@@ -390,3 +490,42 @@ SELECT application_id, service_id, project_id, service, ts_hour, avg_latency, ba
        (avg_latency - baseline_mean) / baseline_sd AS z
 FROM l WHERE n >= 5 AND baseline_sd > 0 AND avg_latency > baseline_mean + 3 * baseline_sd
 """
+
+MONTHLY_ERROR_BUDGET_SQL = f"""
+WITH closed AS ({CLOSED_ROWS_SQL}),
+m AS (
+  SELECT application_id, service_id, project_id, service, h, 'success_rate' AS metric,
+         success_rate AS v, success_target AS t, total_count AS n FROM closed
+  UNION ALL
+  SELECT application_id, service_id, project_id, service, h, 'latency',
+         response_success_rate, response_target_percent, total_count FROM closed
+),
+hourly AS (
+  SELECT application_id, service_id, project_id, service, metric, h,
+         (year(h) * 100 + month(h))::INTEGER AS ts_month, sum(n)::BIGINT AS n,
+         sum(n * (100 - t) / 100) AS allowed, sum(n * (100 - v) / 100) AS failed
+  FROM m WHERE n IS NOT NULL AND v IS NOT NULL AND t IS NOT NULL GROUP BY ALL
+),
+spent AS (
+  SELECT *, sum(failed) OVER (w ORDER BY h) > sum(allowed) OVER w AS spent FROM hourly
+  WINDOW w AS (PARTITION BY application_id, service_id, project_id, service, metric, ts_month)
+)
+SELECT application_id, service_id, project_id, service, metric, ts_month, sum(n)::BIGINT AS total_requests,
+       sum(allowed) AS allowed_failures, sum(failed) AS failures,
+       CASE WHEN sum(allowed) <> 0 THEN sum(failed) / sum(allowed) END AS budget_used,
+       min(h) FILTER (WHERE spent) AS exhausted_hour
+FROM spent GROUP BY application_id, service_id, project_id, service, metric, ts_month
+"""
+
+SERVICES_BREACHING_TOGETHER_SQL = f"""
+WITH f AS ({HOURLY_FEATURES_SQL})
+SELECT a.application_id, a.metric, a.service_id AS service_id_a, a.project_id AS project_id_a, a.service AS service_a,
+       b.service_id AS service_id_b, b.project_id AS project_id_b, b.service AS service_b,
+       count(*) AS common_hours, count(*) FILTER (WHERE a.bad_windows > 0) AS breached_a,
+       count(*) FILTER (WHERE b.bad_windows > 0) AS breached_b,
+       count(*) FILTER (WHERE a.bad_windows > 0 AND b.bad_windows > 0) AS breached_both,
+       breached_both * common_hours / (breached_a * breached_b) AS lift
+FROM f a JOIN f b ON a.application_id = b.application_id AND a.metric = b.metric AND a.ts_hour = b.ts_hour
+  AND (a.service_id, a.project_id, a.service) < (b.service_id, b.project_id, b.service)
+GROUP BY ALL HAVING breached_both > 0
+"""

@@ -12,14 +12,19 @@ A stop during step 1 leaves the table as it was. After a stop during step 2,
 the next compaction takes the ready staged copy together with what the table
 holds by then, so it restores a half-replaced month and keeps every row written
 since. It marks that copy ``_DONE`` and leaves its files, as it did not write them.
+
+With a ``CompactionLog``, each run appends one row that says what it did, also
+when it stops with an error.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slo_rollup import schemas
@@ -32,6 +37,25 @@ READY = "_READY"
 DONE = "_DONE"
 
 
+class CompactionLog:
+    """Append-only table with one row per compaction run."""
+
+    SCHEMA = "run_no int, started_at timestamp, months array<int>, rows_before bigint, rows_after bigint, staged_copy string"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        fs.mkdirs(self.spark, self.path)
+        return self.spark.read.schema(self.SCHEMA).parquet(self.path)
+
+    def append(self, started: datetime, months: Sequence[int], before: int, after: int, staged_copy: str) -> None:
+        last = self.read().agg(F.max("run_no")).first()[0] or 0
+        row = (last + 1, started, sorted(months), before, after, staged_copy)
+        self.spark.createDataFrame([row], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
 def _replace_from(store: FeatureStore, staged: str) -> None:
     spark = store.spark
     rows = spark.read.schema(schemas.STORED_FEATURES).parquet(staged).select(*schemas.STORED_COLUMNS)
@@ -50,30 +74,50 @@ def _leftovers(store: FeatureStore) -> list[str]:
     return [c for c in copies if READY in (names := fs.list_names(store.spark, c)) and DONE not in names]
 
 
-def compact_months(store: FeatureStore, months: Sequence[int], key: Sequence[str] = schemas.TABLE_KEY) -> None:
+def compact_months(
+    store: FeatureStore,
+    months: Sequence[int],
+    key: Sequence[str] = schemas.TABLE_KEY,
+    log: CompactionLog | None = None,
+    on_staged: Callable[[], None] | None = None,
+) -> None:
     """Keep only the newest version per key in each of ``months`` (yyyymm).
 
     Reads prune to the chosen partitions, and other months stay byte for byte
     as they were, except those that a stopped compaction left half replaced.
+    ``on_staged`` is called before anything is replaced; a raise stops the run there.
     """
     spark = store.spark
     store.ensure()
+    started = datetime.now(timezone.utc)
     leftovers = _leftovers(store)
     held = [name.partition("=") for copy in leftovers for name in fs.list_names(spark, copy)]
-    chosen = {int(m) for m in months} | {int(m) for column, _, m in held if column == "ts_month"}
-    rows = store.own().where(F.col("ts_month").isin(sorted(chosen)))
-    for copy in leftovers:
-        rows = rows.unionByName(spark.read.schema(schemas.STORED_FEATURES).parquet(copy).select(*schemas.STORED_COLUMNS))
+    chosen = sorted({int(m) for m in months} | {int(m) for column, _, m in held if column == "ts_month"})
     staged = posixpath.join(store.path, COMPACTION_DIR, uuid.uuid4().hex)
-    (
-        latest_versions(rows, key)
-        .sortWithinPartitions("ts_month", *schemas.TABLE_KEY)
-        .write.mode("overwrite")
-        .partitionBy("ts_month")
-        .parquet(staged)
-    )
-    fs.touch(spark, posixpath.join(staged, READY))
-    for copy in leftovers:
-        fs.touch(spark, posixpath.join(copy, DONE))
-    _replace_from(store, staged)
-    fs.delete(spark, staged, recursive=True)
+
+    def stored() -> DataFrame:
+        return store.own().where(F.col("ts_month").isin(chosen))
+
+    before = stored().count() if log else 0
+    try:
+        rows = stored()
+        for copy in leftovers:
+            held_rows = spark.read.schema(schemas.STORED_FEATURES).parquet(copy)
+            rows = rows.unionByName(held_rows.select(*schemas.STORED_COLUMNS))
+        (
+            latest_versions(rows, key)
+            .sortWithinPartitions("ts_month", *schemas.TABLE_KEY)
+            .write.mode("overwrite")
+            .partitionBy("ts_month")
+            .parquet(staged)
+        )
+        fs.touch(spark, posixpath.join(staged, READY))
+        if on_staged is not None:
+            on_staged()
+        for copy in leftovers:
+            fs.touch(spark, posixpath.join(copy, DONE))
+        _replace_from(store, staged)
+        fs.delete(spark, staged, recursive=True)
+    finally:
+        if log:
+            log.append(started, chosen, before, stored().count(), "kept" if fs.exists(spark, staged) else "removed")

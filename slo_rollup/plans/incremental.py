@@ -10,7 +10,8 @@ by the next one. Finally one audit row is appended. A failed run raises and
 writes no audit row.
 
 Hours at or before the cursor are never revisited, even when late rows arrive
-for them; ``backfill`` recomputes a given range on request.
+for them; ``backfill`` recomputes a given range on request, and ``repair_late``
+the service-hours that missed rows.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slo_rollup.functions.time import hour_floor
+from slo_rollup.operators.feature_checks import late_hours
 from slo_rollup.operators.progress import CHUNK_HOURS, chunk_bounds, plan_range
 from slo_rollup.operators.rollup import hourly_features, source_bounds, time_slice
 from slo_rollup.schemas import DEFAULT_METRICS, ENTITY, MetricSpec
@@ -206,3 +209,28 @@ class IncrementalRollup:
         chunks = self.chunks(plan)
         self.commit_chunks(chunks, version)
         return RunReport({"status": "success", "total_hours_processed": hours}, version, chunks)
+
+    def repair_late(self) -> datetime | None:
+        """Recompute the stored service-hours that rows missed, and append them as new versions.
+
+        Exactly the hours up to the cursor with rows that came after their last
+        write, or that were never stored, are written again, from all their
+        source rows. Returns the version, or None if nothing was missed. The
+        version is later than every arrival, so a second repair finds nothing.
+        """
+        self.store.ensure()
+        before = _store_progress(self.store.read(), [s.name for s in self.specs]).first()
+        if before["cursor_hour"] is None:
+            return None
+        cursor, latest = before["cursor_hour"], before["latest_version"]
+        late = late_hours(self.metrics, self.store.read(), cursor, self.keys).persist()
+        newest = late.agg(F.max("newest_arrival").alias("t")).first()["t"]
+        version = None
+        if newest is not None:
+            version = self.next_version(max(newest, latest))
+            hours = late.select(*self.keys, F.col("ts_hour").alias("_hour"))
+            upto = self.metrics.where(F.col("ts") < F.lit(cursor + timedelta(hours=1)))
+            rows = upto.withColumn("_hour", hour_floor("ts")).join(hours, [*self.keys, "_hour"], "left_semi")
+            self.store.append(hourly_features(rows, self.specs, self.keys), version)
+        late.unpersist()
+        return version

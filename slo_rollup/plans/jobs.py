@@ -173,6 +173,26 @@ def range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.own().select(*FEATURES_WITH_VERSION)
 
 
+def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that a repair of late data appends as new versions."""
+    configure(spark)
+    work = fresh_work_dir(spark, "late-repair")
+    store = FeatureStore(spark, f"{work}/service_features_hourly", base=read_features(spark, data_dir))
+    IncrementalRollup(read_metrics(spark, data_dir), store).repair_late()
+    return store.own().select(*FEATURES_WITH_VERSION)
+
+
+def load_and_rollup_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing records beside the stored 5-minute rows, then roll up every closed hour of both."""
+    configure(spark)
+    work = fresh_work_dir(spark, "load-and-rollup")
+    loaded = _load_landing(spark, data_dir, work).withColumnRenamed("received_at", "ingested_at").drop("landing_id")
+    metrics = read_metrics(spark, data_dir).unionByName(loaded)
+    store = FeatureStore(spark, f"{work}/service_features_hourly")
+    IncrementalRollup(metrics, store, AuditLog(spark, f"{work}/rollup_runs")).run()
+    return store.own().select(*FEATURES_WITH_VERSION)
+
+
 # -- versions ----------------------------------------------------------------
 def latest_feature_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
@@ -194,10 +214,8 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_history(read_features(spark, data_dir))
 
 
-def feature_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the feature table into a month-partitioned table, compact the chosen months, read it back."""
-    configure(spark)
-    work = fresh_work_dir(spark, "compaction")
+def partitioned_features(spark: SparkSession, data_dir: str, work: str) -> FeatureStore:
+    """The stored features, copied into a month-partitioned table under ``work``."""
     store = FeatureStore(spark, f"{work}/service_features_hourly")
     (
         read_features(spark, data_dir)
@@ -206,22 +224,33 @@ def feature_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         .partitionBy("ts_month")
         .parquet(store.path)
     )
+    return store
+
+
+def feature_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the feature table into a month-partitioned table, compact the chosen months, read it back."""
+    configure(spark)
+    store = partitioned_features(spark, data_dir, fresh_work_dir(spark, "compaction"))
     compact_months(store, COMPACT_MONTHS)
     return store.own()
 
 
 # -- landing -----------------------------------------------------------------
+def _load_landing(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Write valid records to ``metrics_5m`` and failed ones to ``quarantine`` under ``work``; the valid ones, read back."""
+    judged = landing_rules.judge(read_landing(spark, data_dir))
+    landing_rules.loaded(judged).write.parquet(f"{work}/metrics_5m")
+    landing_rules.quarantined(judged).write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/metrics_5m")
+
+
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing records: valid rows to a metrics table, failed records to a quarantine table.
 
     Returns the loaded rows as the table holds them.
     """
     configure(spark)
-    work = fresh_work_dir(spark, "landing")
-    judged = landing_rules.judge(read_landing(spark, data_dir))
-    landing_rules.loaded(judged).write.parquet(f"{work}/metrics_5m")
-    landing_rules.quarantined(judged).write.parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/metrics_5m")
+    return _load_landing(spark, data_dir, fresh_work_dir(spark, "landing"))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +283,17 @@ def monthly_slo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_report(_features(spark, data_dir))
 
 
+def monthly_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests against the month's error budget, and the hour in which it ran out."""
+    configure(spark)
+    return reports.error_budget(rollup.closed_rows(read_metrics(spark, data_dir)))
+
+
+def services_breaching_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of services of one application that miss their objectives in the same hours."""
+    return reports.breaching_together(_features(spark, data_dir))
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_hour_profile(_features(spark, data_dir))
 

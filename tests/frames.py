@@ -24,7 +24,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -44,8 +44,6 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if v is pd.NaT:
-        return None
     return v
 
 

@@ -177,3 +177,19 @@ def test_batch_run_resumes_after_the_stream(spark):
     assert last is not None
     audit = IncrementalRollup(metrics, store).run().audit
     assert audit["last_processed_hour_before_run"] == last
+
+
+def test_late_rows_are_repaired_once(spark):
+    r = runner(spark, GOLDEN)
+    r.clock = lambda: at(7, 12)
+    r.run()
+    assert r.repair_late() is None
+    late = metric_row(2, at(7, 10, 35), 50, 90.0, 99.0, 80.0, 95.0, 9, 900.0, 40.0, ingested=at(9, 0))
+    unseen = metric_row(3, at(7, 9, 5), 7, 100.0, 99.0, 99.0, 95.0, 0, 70.0, 10.0, ingested=at(8, 0))
+    r.metrics = metrics_frame(spark, [*GOLDEN, late, unseen])
+    version = r.repair_late()
+    assert version > at(9, 0)
+    new = r.store.own().where(F.col("updated_at") == F.lit(version)).where("metric = 'latency'")
+    assert sorted((int(x.service_id), x.total_windows, x.total_requests) for x in new.collect()) == [(2, 2, 100), (3, 1, 7)]
+    assert r.store.own().count() == 10
+    assert r.repair_late() is None

@@ -102,3 +102,19 @@ def test_stopped_compaction_keeps_later_rows(spark, monkeypatch, stop_at):
     for _ in range(2):
         compact_months(store, [202401])
         assert sorted(map(tuple, store.own().collect())) == before
+
+
+def test_compactions_are_logged(spark):
+    work = fresh_work_dir(spark, "logged-compaction")
+    store, log = FeatureStore(spark, f"{work}/features"), compaction.CompactionLog(spark, f"{work}/log")
+    jan = datetime(2024, 1, 31, 23, tzinfo=UTC)
+    frame(spark, [feature(0, 1.0, T1, month=jan), feature(0, 2.0, T2, month=jan)]).write.partitionBy("ts_month").parquet(store.path)
+
+    def stop():
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        compact_months(store, [202401], log=log, on_staged=stop)
+    compact_months(store, [202401], log=log)
+    rows = log.read().drop("started_at").orderBy("run_no").collect()
+    assert [tuple(r) for r in rows] == [(1, [202401], 2, 2, "kept"), (2, [202401], 2, 1, "removed")]
