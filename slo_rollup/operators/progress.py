@@ -25,17 +25,19 @@ CHUNK_HOURS = 24
 
 
 def metric_completeness(features: DataFrame, metrics: Sequence[str] = METRIC_NAMES) -> DataFrame:
-    """Per stored hour: distinct metric values across all rows, and whether all are there.
+    """Per stored hour: distinct metric values across all rows, and whether every configured metric is there.
 
-    ``metric_count`` counts every distinct value found; ``complete`` is true
-    when it equals the number of configured metrics.
+    Other metric values count in ``metric_count`` but not for ``complete``.
     """
-    return features.groupBy("ts_hour").agg(
-        F.count_distinct("metric").alias("metric_count"),
-    ).select(
-        "ts_hour",
-        "metric_count",
-        (F.col("metric_count") == F.lit(len(metrics))).alias("complete"),
+    known = F.when(F.col("metric").isin(list(metrics)), F.col("metric"))
+    return (
+        features.groupBy("ts_hour")
+        .agg(F.collect_set("metric").alias("_all"), F.collect_set(known).alias("_known"))
+        .select(
+            "ts_hour",
+            F.size("_all").cast("long").alias("metric_count"),
+            (F.size("_known") == len(metrics)).alias("complete"),
+        )
     )
 
 
@@ -153,7 +155,7 @@ def chunk_bounds(range_start: datetime, hours: int, chunk_hours: int = CHUNK_HOU
 # Reference SQL (DuckDB, tables registered as views under their names).
 HOUR_METRIC_COMPLETENESS_SQL = """
 SELECT ts_hour AT TIME ZONE 'UTC' AS ts_hour, count(DISTINCT metric) AS metric_count,
-       count(DISTINCT metric) = 2 AS complete
+       bool_or(metric = 'success_rate') AND bool_or(metric = 'latency') AS complete
 FROM service_features_hourly GROUP BY ts_hour
 """
 
