@@ -26,7 +26,6 @@ RUN = 4  # words that two pages must share in a row
 PAGES = 1000  # pages of a host whose words are sorted together
 REPEATED = 0.5  # share of repeated words from which a region is boilerplate
 BORROWED = 50.0  # words of evidence that a host takes over from all hosts
-NAMED = 2000.0  # words of evidence that a region named as furniture brings with it
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|head|template|noscript|svg|textarea|select)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -41,9 +40,9 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in the names of regions that are rarely main text.
+#: Words in the names of regions that are not main text. ``has-sidebar`` or ``tag-social`` describe what is around or in a region.
 FURNITURE = re.compile(
-    r"\b(?:nav|header|footer|aside|form|ads?|adverts?|advertisement|banner|sponsored|promo|menu|navigation|breadcrumbs?|sidebar"
+    r"(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)\b(?:nav|header|footer|aside|form|ads?|adverts?|advertisement|banner|sponsored|promo|menu|navigation|breadcrumbs?|sidebar"
     r"|comments?|cookies?|consent|notice|newsletter|subscribe|related|share|social|login)\b"
 )
 
@@ -91,9 +90,19 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
 
 
 def is_article(region: str) -> bool:
-    """Whether the page itself names the region as its text, outside any furniture in it."""
-    inner = re.split(r"(?:^|/)(?:article|main)\b[^/]*", region)
-    return len(inner) > 1 and not FURNITURE.search(inner[-1])
+    """Whether the page itself names the region as its text."""
+    return re.search(r"(?:^|/)(?:article|main)(?![^./])", region) is not None
+
+
+def is_furniture(region: str) -> bool:
+    """Whether the region, or one around it, is named as something other than main text.
+
+    A form around the whole page is no form to fill in, and the header of an
+    article holds its title.
+    """
+    region = re.sub(r"^form(?=[^/]*/)", "", region)
+    around, article, inside = re.match(r"(.*?)((?:^|/)(?:article|main)(?![^./])|$)(.*)", region, re.S).groups()
+    return FURNITURE.search(around + article + re.sub(r"/header(?![^./])", "/", inside)) is not None
 
 
 def repeated_words(words: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
@@ -160,7 +169,7 @@ def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _parse(texts: pa.Array) -> Iterator[list[pa.Array]]:
     block = pa.list_(pa.struct([("region", pa.string()), ("text", pa.string()), ("doubt", pa.bool_())]))
     for start in range(0, len(texts), 256):
-        pages = [page_blocks(page or "") for page in texts.slice(start, 256).to_pylist()]
+        pages = [[b for b in page_blocks(page or "") if not is_furniture(b[0])] for page in texts.slice(start, 256).to_pylist()]
         rows = [[{"region": r, "text": t, "doubt": not is_article(r)} for r, t in page] for page in pages]
         yield [pa.array(rows, block)]
 
@@ -168,9 +177,10 @@ def _parse(texts: pa.Array) -> Iterator[list[pa.Array]]:
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id_col, url_col, text (blocks joined by a line end) and n_chars.
 
-    What a page marks as its article stays even if other pages copy it; all
-    else must be unique to stay. A host with few pages leans on how often
-    all hosts repeat such a region, and then on its name. A null or empty
+    Regions named as furniture go, unique or not. What a page marks as its
+    article stays even if other pages copy it; all else must be unique to
+    stay. A host with few pages leans on how often all hosts repeat such a
+    region. A null or empty
     page, or one without main text, has an empty text.
     """
     named = pages.select(
@@ -195,11 +205,9 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     several = F.col("pages") >= 8
     alike = Window.partitionBy("region")
     words, repeated = (F.sum(F.when(several, F.col(c)).otherwise(0)).over(alike) for c in ("words", "repeated"))
-    lent = F.when(F.col("region").rlike(FURNITURE.pattern), NAMED).otherwise(0.0)
-    everywhere = (repeated + lent) / (words + lent + BORROWED)
+    everywhere = repeated / (words + BORROWED)
     here = F.when(several, F.struct("words", "repeated")).otherwise(F.struct(F.lit(0).alias("words"), F.lit(0).alias("repeated")))
-    borrowed = lent + BORROWED
-    share = (here["repeated"] + everywhere * borrowed) / (here["words"] + borrowed)
+    share = (here["repeated"] + everywhere * BORROWED) / (here["words"] + BORROWED)
     dropped = seen.select("host", "region", share.alias("share")).where(F.col("share") >= REPEATED)
     dropped = written(dropped.groupBy("host").agg(F.collect_set("region").alias("dropped")), "dropped")
     rows = parsed.join(small(dropped), "host", "left")

@@ -167,6 +167,22 @@ def test_host_boilerplate_goes_and_articles_stay(spark):
     }
 
 
+def unique_words(rng, n):
+    return " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+
+
+def test_named_furniture_goes_at_every_table_size(spark):
+    rng = random.Random(9)
+    page = "<form id=page><div class=has-sidebar><div class=text>{}</div><section class=comments>{}</section></div></form>"
+    bodies = [unique_words(rng, 60) for _ in range(40)]
+    rows = [(k, "http://news.example/", page.format(body, unique_words(rng, 200))) for k, body in enumerate(bodies)]
+    for n in (2, 40):
+        found = page_text.main_texts(spark.createDataFrame(rows[:n], "page_id int, url string, html string")).collect()
+        assert {r.page_id: r.text for r in found} == dict(enumerate(bodies[:n]))
+    assert not page_text.is_furniture("article.post tag-social/header.entry")
+    assert page_text.is_furniture("div.comments/article.comment-body") and page_text.is_furniture("aside/article")
+
+
 def test_poisson_rates_and_weights(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("source"))
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
