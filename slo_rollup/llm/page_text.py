@@ -1,31 +1,33 @@
 """Main text of web pages, with each host's repeated parts taken out.
 
 A page is read as blocks of text inside regions (an article, a ``div`` of some
-class, a footer). The word streams of a host's pages are laid end to end and
-their suffixes sorted; neighbours that share a long run and come from different
-pages show what the host repeats. A region whose words are mostly such runs is
-boilerplate and goes; regions of unique runs stay, whole.
+class, a footer). The suffixes of all blocks of a host are sorted by their first
+words; neighbours that share a run and come from different pages show what the
+host repeats. A block made mostly of such runs is boilerplate and goes; all
+others stay, whole. The suffixes are dealt out by a hash of host and run, so a
+run meets its like from every page of the host, however many there are.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from slo_rollup.llm.tables import map_texts, small, written
-from slo_rollup.llm.tokens import text_slices, word_hashes
+from slo_rollup.llm.tokens import mix, shingle_hashes, text_slices, word_hashes
 
-RUN = 4  # words that two pages must share in a row
-PAGES = 1000  # pages of a host whose words are sorted together
-REPEATED = 0.5  # share of repeated words from which a region is boilerplate
-BORROWED = 50.0  # words of evidence that a host takes over from all hosts
+RUN = 8  # words that suffixes are sorted by; fewer are found again by chance on a host of many pages
+LEAST = 4  # words in a row that must be repeated for any to go
+REPEATED = 0.5  # share of repeated runs from which a block is boilerplate
+PART_WORDS = 2_000_000  # suffixes that are sorted together, about
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|head|template|noscript|svg|textarea|select)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -105,114 +107,138 @@ def is_furniture(region: str) -> bool:
     return FURNITURE.search(around + article + re.sub(r"/header(?![^./])", "/", inside)) is not None
 
 
-def repeated_words(words: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
-    """Which words lie in a run of ``run`` words that another page has too.
-
-    ``words`` are hashes of all pages' words end to end. Suffixes are ranked by
-    their first 1, 2, 4 ... words, each rank from two shorter ones, until
-    ``run`` words are compared; equal neighbours share the run.
+def _packed(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit values, all first bytes before all second ones: equal bytes compress well."""
+    return values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    parts = []
+    for value in column:
+        packed = np.frombuffer(value.as_buffer(), dtype=np.uint8).reshape(width, -1)
+        full = np.zeros((packed.shape[1], 8), dtype=np.uint8)
+        full[:, :width] = packed.T
+        parts.append(full.view(np.int64).ravel())
+    return parts
+
+
+def _dealt(parts: int):
+    """Deal the suffixes of all blocks to ``parts`` by a hash of their host and first words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            page, host, blocks = batch.columns
+            counts = pc.list_value_length(blocks).to_numpy(zero_copy_only=False).astype(np.int64)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+            hosts = host.to_numpy().view(np.uint64)
+            keys, places = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+            for row, data, offsets in text_slices(blocks.flatten().field("text")):
+                runs, rows = shingle_hashes(*word_hashes(data, offsets), RUN)
+                place = row + np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+                keys.append(mix(runs ^ hosts[owner[place]]))
+                places.append(place)
+            key, place = np.concatenate(keys), np.concatenate(places)
+            part = (key % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            key, place = key[order] // np.uint64(parts), place[order]
+            pages, number = page.to_numpy()[owner[place]], number[place]
+            ends = np.cumsum(np.bincount(part, minlength=parts))
+            spans = [(k, a, b) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if a < b]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([k for k, _, _ in spans], pa.int64()),
+                    pa.array([_packed(key[a:b], 5) for _, a, b in spans], pa.binary()),
+                    pa.array([_packed(np.diff(pages[a:b], prepend=0), 8) for _, a, b in spans], pa.binary()),
+                    pa.array([_packed(number[a:b], 4) for _, a, b in spans], pa.binary()),
+                ],
+                names=["part", "runs", "pages", "blocks"],
+            )
+        pa.default_memory_pool().release_unused()  # the worker process lives on
+
+    return run
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """How many runs of each block another page of its host has too, among the suffixes of one part."""
+    run = np.concatenate(_unpacked(table.column("runs"), 5))
+    page = np.concatenate([np.cumsum(p) for p in _unpacked(table.column("pages"), 8)])
+    block = np.concatenate(_unpacked(table.column("blocks"), 4))
+    order = np.lexsort((page, run))
+    run, page, block = run[order], page[order], block[order]
+    first = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+    last = np.append(first[1:], len(run)) - 1
+    shared = np.repeat(page[first] != page[last], last - first + 1)
+    page, block = page[shared], block[shared]
+    order = np.lexsort((block, page))
+    page, block = page[order], block[order]
+    first = np.flatnonzero(np.append(True, (page[1:] != page[:-1]) | (block[1:] != block[:-1]))[: len(page)])
+    return pa.table({"page": page[first], "block": block[first], "n": np.diff(np.append(first, len(page)))})
+
+
+def unique_blocks(blocks: list[dict], repeated: dict[int, int]) -> list[str]:
+    """Texts of the blocks that stay, given how many runs of each are repeated.
+
+    Blocks that are mostly repeated go, if those in a row have ``LEAST`` words
+    together: a short line alone may be the same by chance.
     """
-    n = len(words)
-    covered = np.zeros(n, dtype=bool)
-    if n < run:
-        return covered
-    rank = np.unique(words, return_inverse=True)[1].astype(np.int64)
-    length = 1
-    while length < run:
-        step = min(length, run - length)
-        later = np.full(n, -1, dtype=np.int64)
-        later[:-step] = rank[step:]
-        rank = np.unique(rank * (n + 1) + later + 1, return_inverse=True)[1].astype(np.int64)
-        length += step
-    starts = np.flatnonzero(page[: n - run + 1] == page[run - 1 :])  # runs inside one page
-    order = starts[np.lexsort((page[starts], rank[starts]))]
-    same = rank[order[1:]] == rank[order[:-1]]
-    group = np.concatenate([[0], np.cumsum(~same)]) if len(order) else order
-    if len(order):
-        first = np.flatnonzero(np.concatenate([[True], ~same]))
-        last = np.append(first[1:], len(order)) - 1
-        shared = (page[order[first]] != page[order[last]])[group]
-        for k in range(run):
-            covered[order[shared] + k] = True
-    return covered
-
-
-def _coverage(table: pa.Table) -> pa.Table:
-    """Words, and repeated words, of each region over some pages of a host."""
-    words, rows = word_hashes(*_joined(table.column("text").combine_chunks()))
-    counts = np.diff(rows)
-    page = np.repeat(np.unique(table.column("page").to_numpy(), return_inverse=True)[1], counts)
-    regions = table.column("region").combine_chunks().dictionary_encode()
-    region = np.repeat(regions.indices.to_numpy(), counts)
-    covered = repeated_words(words, page)
-    size = len(regions.dictionary)
-    return pa.table(
-        {
-            "host": pa.array([table.column("host")[0].as_py()] * size, pa.string()),
-            "region": regions.dictionary,
-            "pages": pa.array([len(np.unique(page))] * size, pa.int64()),
-            "words": pa.array(np.bincount(region, minlength=size), pa.int64()),
-            "repeated": pa.array(np.bincount(region[covered], minlength=size), pa.int64()),
-        }
-    )
-
-
-def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets, base = [], [np.zeros(1, dtype=np.int64)], 0
-    for _, part, ends in text_slices(texts):
-        data.append(part)
-        offsets.append(ends[1:] + base)
-        base += len(part)
-    return np.concatenate(data), np.concatenate(offsets)
+    words = [b["text"].count(" ") + 1 for b in blocks]
+    runs = [max(n - RUN + 1, 1) for n in words]
+    gone = [not b["article"] and repeated.get(k, 0) >= REPEATED * runs[k] for k, b in enumerate(blocks)]
+    kept: list[str] = []
+    for dropped, group in itertools.groupby(range(len(blocks)), gone.__getitem__):
+        row = list(group)
+        if not dropped or sum(words[k] for k in row) < LEAST:
+            kept.extend(blocks[k]["text"] for k in row)
+    return kept
 
 
 def _parse(texts: pa.Array) -> Iterator[list[pa.Array]]:
-    block = pa.list_(pa.struct([("region", pa.string()), ("text", pa.string()), ("doubt", pa.bool_())]))
+    block = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_())]))
     for start in range(0, len(texts), 256):
         pages = [[b for b in page_blocks(page or "") if not is_furniture(b[0])] for page in texts.slice(start, 256).to_pylist()]
-        rows = [[{"region": r, "text": t, "doubt": not is_article(r)} for r, t in page] for page in pages]
-        yield [pa.array(rows, block)]
+        words = [sum(t.count(" ") + 1 for _, t in page) for page in pages]
+        yield [pa.array([[{"text": t, "article": is_article(r)} for r, t in page] for page in pages], block), pa.array(words, pa.int64())]
+
+
+def _join_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            rows = batch.slice(start, 256)
+            texts = []
+            for blocks, found in zip(rows.column(2).to_pylist(), rows.column(3).to_pylist()):
+                repeated: dict[int, int] = {}
+                for f in found or ():
+                    repeated[f["block"]] = repeated.get(f["block"], 0) + f["n"]
+                texts.append("\n".join(unique_blocks(blocks, repeated)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
+    pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id_col, url_col, text (blocks joined by a line end) and n_chars.
 
     Regions named as furniture go, unique or not. What a page marks as its
-    article stays even if other pages copy it; all else must be unique to
-    stay. A host with few pages leans on how often all hosts repeat such a
-    region. A null or empty
-    page, or one without main text, has an empty text.
+    article stays even if other pages copy it; of all else, the blocks stay
+    that no other page of the host repeats. A null or empty page, or one
+    without main text, has an empty text.
     """
     named = pages.select(
         pages[id_col].alias("id"),
         pages[url_col].alias("url"),
         F.coalesce(F.lower(F.regexp_extract(pages[url_col].cast("string"), r"^\w+://([^/?#]+)", 1)), F.lit("")).alias("host"),
         pages[html_col].cast("string").alias("html"),
-    )
-    blocks = "blocks array<struct<region: string, text: string, doubt: boolean>>"
-    parsed = written(map_texts(named, ["id", "url", "host"], "html", _parse, blocks), "blocks")
-    # The pages of a large host are dealt out by hash; what it repeats shows in every part.
-    sizes = small(parsed.groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("parts")))
-    streams = parsed.join(sizes, "host").withColumn("page", F.xxhash64("id", "url"))
-    streams = streams.select("host", F.pmod("page", "parts").alias("part"), "page", F.inline("blocks")).where("doubt")
-    streams = streams.select("host", "part", "page", "region", "text")
-    seen = streams.groupBy("host", "part").applyInArrow(
-        _coverage, "host string, region string, pages bigint, words bigint, repeated bigint"
-    )
-    seen = seen.groupBy("host", "region").agg(*(F.sum(c).alias(c) for c in ("pages", "words", "repeated")))
-    seen = written(seen, "repeated")
-    # Only hosts with several pages can tell what is repeated.
-    several = F.col("pages") >= 8
-    alike = Window.partitionBy("region")
-    words, repeated = (F.sum(F.when(several, F.col(c)).otherwise(0)).over(alike) for c in ("words", "repeated"))
-    everywhere = repeated / (words + BORROWED)
-    here = F.when(several, F.struct("words", "repeated")).otherwise(F.struct(F.lit(0).alias("words"), F.lit(0).alias("repeated")))
-    share = (here["repeated"] + everywhere * BORROWED) / (here["words"] + BORROWED)
-    dropped = seen.select("host", "region", share.alias("share")).where(F.col("share") >= REPEATED)
-    dropped = written(dropped.groupBy("host").agg(F.collect_set("region").alias("dropped")), "dropped")
-    rows = parsed.join(small(dropped), "host", "left")
-    gone = F.coalesce("dropped", F.array().cast("array<string>"))
-    kept = F.filter("blocks", lambda b: ~b["doubt"] | ~F.array_contains(gone, b["region"]))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    rows = rows.select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
+    ).withColumn("host", F.xxhash64("host"))
+    parsed = map_texts(named, ["id", "url", "host"], "html", _parse, "blocks array<struct<text: string, article: boolean>>, words bigint")
+    parsed = written(parsed.withColumn("page", F.monotonically_increasing_id()), "blocks")
+    parts = 16 + (parsed.agg(F.sum("words")).first()[0] or 0) // PART_WORDS
+    # An article's blocks keep their numbers but have no suffixes.
+    doubt = F.transform("blocks", lambda b: F.struct(F.when(~b["article"], b["text"]).alias("text")))
+    doubtful = parsed.select("page", "host", doubt.alias("blocks"))
+    dealt = doubtful.mapInArrow(_dealt(parts), "part bigint, runs binary, pages binary, blocks binary")
+    found = dealt.groupBy("part").applyInArrow(_repeated, "page bigint, block bigint, n bigint")
+    found = written(found.groupBy("page").agg(F.collect_list(F.struct("block", "n")).alias("repeated")), "repeated")
+    rows = parsed.join(small(found), "page", "left").select("id", "url", "blocks", "repeated")
+    kinds = [pages.schema[c].dataType.simpleString() for c in (id_col, url_col)]
+    rows = rows.mapInArrow(_join_unique, f"id {kinds[0]}, url {kinds[1]}, text string").toDF(id_col, url_col, "text")
     return rows.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -183,6 +183,16 @@ def test_named_furniture_goes_at_every_table_size(spark):
     assert page_text.is_furniture("div.comments/article.comment-body") and page_text.is_furniture("aside/article")
 
 
+def test_unique_blocks_stay_beside_copies(spark):
+    rng = random.Random(10)
+    notice, copy = "we answer every letter within two working days", unique_words(rng, 80)
+    bodies = [unique_words(rng, 60) for _ in range(10)]
+    texts = [f"<p>{body}<p>{notice}<p>Yes" for body in bodies] + [f"<p>{copy}"] * 30
+    rows = [(k, "http://copies.example/", f"<div class=content>{text}</div>") for k, text in enumerate(texts)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found if r.page_id < 10} == dict(enumerate(bodies))
+
+
 def test_poisson_rates_and_weights(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("source"))
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
