@@ -180,15 +180,18 @@ def unique_blocks(blocks: list[dict], repeated: dict[int, int]) -> list[str]:
     """Texts of the blocks that stay, given how many runs of each are repeated.
 
     Blocks that are mostly repeated go, if those in a row have ``LEAST`` words
-    together: a short line alone may be the same by chance.
+    together, or ``RUN`` in an article: a short line alone may be the same by
+    chance. An article that is itself mostly repeated is a copy and stays whole.
     """
     words = [b["text"].count(" ") + 1 for b in blocks]
     runs = [max(n - RUN + 1, 1) for n in words]
-    gone = [not b["article"] and repeated.get(k, 0) >= REPEATED * runs[k] for k, b in enumerate(blocks)]
+    article = [k for k, b in enumerate(blocks) if b["article"]]
+    copied = sum(repeated.get(k, 0) for k in article) >= REPEATED * sum(runs[k] for k in article)
+    gone = [repeated.get(k, 0) >= REPEATED * runs[k] and not (b["article"] and copied) for k, b in enumerate(blocks)]
     kept: list[str] = []
-    for dropped, group in itertools.groupby(range(len(blocks)), gone.__getitem__):
+    for (dropped, inside), group in itertools.groupby(range(len(blocks)), lambda k: (gone[k], blocks[k]["article"])):
         row = list(group)
-        if not dropped or sum(words[k] for k in row) < LEAST:
+        if not dropped or sum(words[k] for k in row) < (RUN if inside else LEAST):
             kept.extend(blocks[k]["text"] for k in row)
     return kept
 
@@ -218,10 +221,10 @@ def _join_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id_col, url_col, text (blocks joined by a line end) and n_chars.
 
-    Regions named as furniture go, unique or not. What a page marks as its
-    article stays even if other pages copy it; of all else, the blocks stay
-    that no other page of the host repeats. A null or empty page, or one
-    without main text, has an empty text.
+    Every row is a page of its own. Regions named as furniture go, unique or
+    not; of all else, the blocks stay that no other page of the host repeats.
+    What a page marks as its article stays whole if most of it is copied. A
+    null or empty page, or one without main text, has an empty text.
     """
     named = pages.select(
         pages[id_col].alias("id"),
@@ -232,10 +235,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     parsed = map_texts(named, ["id", "url", "host"], "html", _parse, "blocks array<struct<text: string, article: boolean>>, words bigint")
     parsed = written(parsed.withColumn("page", F.monotonically_increasing_id()), "blocks")
     parts = 16 + (parsed.agg(F.sum("words")).first()[0] or 0) // PART_WORDS
-    # An article's blocks keep their numbers but have no suffixes.
-    doubt = F.transform("blocks", lambda b: F.struct(F.when(~b["article"], b["text"]).alias("text")))
-    doubtful = parsed.select("page", "host", doubt.alias("blocks"))
-    dealt = doubtful.mapInArrow(_dealt(parts), "part bigint, runs binary, pages binary, blocks binary")
+    dealt = parsed.select("page", "host", "blocks").mapInArrow(_dealt(parts), "part bigint, runs binary, pages binary, blocks binary")
     found = dealt.groupBy("part").applyInArrow(_repeated, "page bigint, block bigint, n bigint")
     found = written(found.groupBy("page").agg(F.collect_list(F.struct("block", "n")).alias("repeated")), "repeated")
     rows = parsed.join(small(found), "page", "left").select("id", "url", "blocks", "repeated")

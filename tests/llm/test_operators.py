@@ -193,6 +193,16 @@ def test_unique_blocks_stay_beside_copies(spark):
     assert {r.page_id: r.text for r in found if r.page_id < 10} == dict(enumerate(bodies))
 
 
+def test_repeated_parts_of_articles_go(spark):
+    rng = random.Random(11)
+    teaser = "read the next part of this series in our spring issue"
+    bodies = [unique_words(rng, 40) for _ in range(30)]
+    page = "<article><p>{}<p>{}</article>"
+    rows = [(k, "http://series.example/", page.format(body, teaser if k < 10 else "")) for k, body in enumerate(bodies)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict(enumerate(bodies))
+
+
 def test_poisson_rates_and_weights(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("source"))
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
