@@ -142,9 +142,10 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     fitted = sorted(fitted.collect(), key=lambda r: (r.lang, r.centre))
     floors = np.array([[np.nan if v is None else v for v in r.floors] for r in fitted]).reshape(-1, BANDS)
     lowest = np.where(np.isnan(floors), np.inf, floors).min(axis=0, initial=np.inf)
-    # A band without training texts is as strict as the shorter ones.
+    # A band without training texts is as strict as the next longer one, and beyond the longest text as that one's.
     lowest = np.minimum.accumulate(lowest[::-1])[::-1]
-    lowest = np.where(np.isinf(lowest), 0.0, lowest) * SLACK
+    known = lowest[np.isfinite(lowest)]
+    lowest = np.where(np.isinf(lowest), known[-1] if len(known) else 0.0, lowest) * SLACK
     centres = np.array([r.centre for r in fitted], dtype=np.float32).reshape(-1, BUCKETS)
     return LanguageModel([r.lang for r in fitted], centres, idf.astype(np.float32), lowest)
 

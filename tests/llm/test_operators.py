@@ -123,6 +123,14 @@ def test_languages_of_held_out_texts(spark):
     ]
 
 
+def test_long_foreign_texts_are_not_accepted(spark):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(sentence(rng, lang), lang) for lang in ["en", "fr"] * 30], "text string, lang string")
+    foreign = "Сегодня вечером мы идём гулять вдоль старой реки. "
+    texts = spark.createDataFrame([(foreign * 500,), (sentence(rng, words=5000),)], "text string")
+    assert [r.accepted for r in identify_languages(texts, fit_languages(docs), []).collect()] == [False, True]
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(5)
     rows = [(k, sentence(rng, "en" if k % 2 else "fr", 80)) for k in range(200)]
