@@ -211,6 +211,15 @@ def test_repeated_parts_of_articles_go(spark):
     assert {r.page_id: r.text for r in found} == dict(enumerate(bodies))
 
 
+def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
+    rng = random.Random(13)
+    notice = "this page was moved here from our old site last year"
+    bodies = [unique_words(rng, 40) for _ in range(5000)]
+    rows = [(k, "http://large.example/", f"<div>{body}</div><div class=x>{notice if k < 10 else ''}</div>") for k, body in enumerate(bodies)]
+    found = page_text.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict(enumerate(bodies))
+
+
 def test_poisson_rates_and_weights(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("source"))
     weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
