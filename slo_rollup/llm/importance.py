@@ -21,7 +21,7 @@ from slo_rollup.llm.tokens import mix, text_slices, word_hashes
 BUCKETS = 1 << 14
 TARGET_TEXTS = 50_000  # labelled target texts that the target model is fitted on, picked by hash
 PRIOR = 5.0  # sightings added to both models, so that rare words say little
-EVIDENCE = 10.0
+EVIDENCE = 0.2  # log ratio per word or pair from which a text is clearly unlike the target, whatever its length
 # Marks are words of their own: this puts each byte into a class, and a word ends where the class changes.
 _KIND = np.full(256, 2, dtype=np.uint8)
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
@@ -91,9 +91,10 @@ def resample(
 ) -> DataFrame:
     """The drawn rows of ``docs``: the columns ``keep``, log_weight and key (log_weight with its noise).
 
-    ``target`` holds, in ``id_col``, ids of texts to resemble. Without ``k``, as
-    many rows are drawn as have texts that are not clearly unlike the target:
-    at most exp(``EVIDENCE``) times less likely under its model. Noise depends
+    ``target`` holds, in ``id_col``, ids of texts to resemble. Without ``k``, all
+    rows are drawn whose texts are not clearly unlike the target: their words
+    and pairs are on average at most exp(``EVIDENCE``) times less likely under
+    its model, so long texts are held to the same measure as short ones. Noise depends
     on the id alone, so a repeated run draws the same rows; rows that tie with
     the last drawn one are drawn too. A null or empty text weighs 0 and is
     treated like the others. Without any target, nothing tells texts apart
@@ -104,14 +105,17 @@ def resample(
     def compute(texts: pa.Array) -> Iterator[list[pa.Array]]:
         for _, data, offsets in text_slices(texts):
             found, owner = feature_counts(data, offsets)
-            yield [pa.array(np.bincount(owner, weights=ratio[found], minlength=len(offsets) - 1).astype(float))]
+            total = np.bincount(owner, weights=ratio[found], minlength=len(offsets) - 1).astype(float)
+            yield [pa.array(total), pa.array(total / np.maximum(np.bincount(owner, minlength=len(total)), 1))]
 
     uniform = (F.pmod(F.xxhash64(F.col(id_col), F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     key = F.col("log_weight") - F.log(-F.log(uniform))
-    scored = map_texts(docs, [id_col], text_col, compute, "log_weight double").select("log_weight", key.alias("key"))
-    scored = written(scored, "weights")
-    k = scored.where(F.col("log_weight") >= -EVIDENCE).count() if k is None else k
-    least = _smallest_drawn(scored, k) if k > 0 else np.inf
+    added = "log_weight double, mean_log_ratio double"
+    if k is None:
+        drawn = F.col("mean_log_ratio") >= -EVIDENCE
+    else:
+        scored = map_texts(docs, [id_col], text_col, compute, added).select(key.alias("key"))
+        drawn = F.col("key") >= (_smallest_drawn(written(scored, "weights"), k) if k > 0 else np.inf)
     # The texts are weighed again: cheaper than to store or shuffle them.
-    rows = map_texts(docs, list(dict.fromkeys([*keep, id_col])), text_col, compute, "log_weight double")
-    return rows.withColumn("key", key).where(F.col("key") >= least).select(*keep, "log_weight", "key")
+    rows = map_texts(docs, list(dict.fromkeys([*keep, id_col])), text_col, compute, added)
+    return rows.withColumn("key", key).where(drawn).select(*keep, "log_weight", "key")

@@ -139,6 +139,15 @@ def test_resampling_prefers_the_target(spark):
     assert sorted(r.doc_id for r in drawn.collect()) == list(range(1, 200, 2))
 
 
+def test_clean_texts_of_any_length_stay(spark):
+    rng = random.Random(14)
+    rows = [(k, sentence(rng, ("en", "fr")[k % 2], (20, 3000)[k // 2 % 2])) for k in range(200)]
+    rows += [(k, "### $$$ " * 200) for k in range(200, 220)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    good = docs.where("doc_id < 88 or doc_id < 108 and doc_id % 2 = 0").select("doc_id")  # more English than French
+    assert sorted(r.doc_id for r in importance.resample(docs, good, ["doc_id"]).collect()) == list(range(200))
+
+
 def test_fingerprints_locate_edits(spark):
     lines = [f"Line {k}. It ends here." for k in range(30)]
     changed = [*lines[:20], "Another line.", *lines[21:]]
