@@ -4,12 +4,14 @@ The words of a text are cut into overlapping windows, for each length class of
 templates twice as long as the templates of that class, so every notice lies
 whole in one window. A window and a template that share one of ``HASHES``
 minimum hashes are a candidate pair; the share of the template's shingles that
-the window holds then decides.
+the window holds then decides. A template must also show what sets it apart from
+similar ones of other licenses, such as the version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,34 +28,109 @@ for _first, _last in ((48, 58), (65, 91), (97, 123), (128, 256)):
     _WORDS[_first:_last] = np.arange(_first, _last)
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met"
+)
+_BSD_TWO = _BSD_OPENING + (
+    ": Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_THREE = _BSD_TWO + (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+
+
+def _gnu(name: str, version: str, kind: str = "program") -> list[str]:
+    return [
+        f"This work is licensed under the GNU {name}, version {version}",
+        f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+    ]
+
+
+def _creative_commons(code: str, name: str, version: str) -> list[str]:
+    place = "International" if version == "4.0" else "Unported"
+    return [f"This work is licensed under a Creative Commons {name} {version} {place} License", f"Licensed under CC {code} {version}"]
+
+
 #: Notices by SPDX identifier: statements of a line and the openings of longer texts.
 NOTICES = {
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met",
+    "BSD-2-Clause": [_BSD_OPENING, _BSD_TWO, "Licensed under the BSD 2-Clause License"],
+    "BSD-3-Clause": [_BSD_THREE, "Licensed under the BSD 3-Clause License"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "This work is licensed under the Creative Commons CC0 1.0 Universal",
+        "Licensed under CC0 1.0 Universal",
     ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License", "Licensed under CC BY 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        "Licensed under the ISC License",
+        "Released under the ISC License",
     ],
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
+        "Licensed under the MIT License",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions",
+    ],
+    **{
+        f"CC-{code}-{version}": _creative_commons(code, name, version)
+        for version in ("3.0", "4.0")
+        for code, name in {
+            "BY": "Attribution",
+            "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-ND": "Attribution-NoDerivatives",
+            "BY-SA": "Attribution-ShareAlike",
+        }.items()
+    },
 }
 
 
+class _Match(NamedTuple):
+    row: int
+    license: str
+    contained: float
+    word: int  # at which the window begins
+    places: frozenset[int]  # shingles of the text that the template has too
+
+
+def _best(found: list[_Match]) -> Iterator[_Match]:
+    """The matches without those that lie wholly in longer matches of other licenses."""
+    taken: dict[int, dict[str, set[int]]] = {}
+    for m in sorted(found, key=lambda m: (-len(m.places), -m.contained)):
+        row, alone = taken.setdefault(m.row, {}), m.places
+        for name, places in row.items():
+            if name != m.license:
+                alone = alone - places
+        if alone:
+            row.setdefault(m.license, set()).update(m.places)
+            yield m
+
+
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(*word_hashes(_WORDS[data], offsets, lower=True), SHINGLE)
 
@@ -61,12 +138,15 @@ def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 class _Class:
     """Templates of nearly one length, and the windows they are sought in."""
 
-    def __init__(self, step: int, templates: list[tuple[str, np.ndarray]]) -> None:
+    def __init__(self, step: int, templates: list[tuple[str, np.ndarray]], every: list[tuple[str, np.ndarray]]) -> None:
         self.step, self.templates = step, templates
         self.least = np.array([[(t * f).min() for f in _FACTORS] for _, t in templates])
+        self.marks = []  # of each template, what similar ones of other licenses lack
+        for name, t in templates:
+            shared = [np.isin(t, other) for license, other in every if license != name]
+            self.marks.append([t[~s] for s in shared if 0.5 <= s.mean() < 1])
 
-    def matches(self, shingles: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, str, float, int]]:
-        """(row, license, share of the template, first shingle of the window)."""
+    def matches(self, shingles: np.ndarray, rows: np.ndarray) -> Iterator[_Match]:
         counts = np.diff(rows)
         blocks = -(-counts // self.step)
         first = np.concatenate([[0], np.cumsum(blocks)])
@@ -79,15 +159,17 @@ class _Class:
         for k, factor in enumerate(_FACTORS):
             least = np.minimum.reduceat(shingles * factor, starts)
             least[:-1][inner] = np.minimum(least[:-1], least[1:])[inner]  # a window is a block and the next one
-            for t in range(len(self.templates)):
-                hit[:, t] |= least == self.least[t, k]
+            sought = np.sort(self.least[:, k])
+            some = np.flatnonzero(sought[np.searchsorted(sought[:-1], least)] == least)
+            hit[some] |= least[some, None] == self.least[None, :, k]
         for window, t in np.argwhere(hit):
             row = int(owner[window])
             name, template = self.templates[t]
             held = shingles[starts[window] : min(starts[window] + 2 * self.step, rows[row + 1])]
             share = float(np.isin(template, held).mean())
-            if share >= CONTAINED:
-                yield row, name, share, int(starts[window] - rows[row])
+            if share >= CONTAINED and all(np.isin(mark, held).mean() >= 0.5 for mark in self.marks[t]):
+                word = int(starts[window] - rows[row])
+                yield _Match(row, name, share, word, frozenset((np.flatnonzero(np.isin(held, template)) + word).tolist()))
 
 
 def scan_licenses(
@@ -102,18 +184,20 @@ def scan_licenses(
     """
     texts = [(name, text.encode()) for name, several in notices.items() for text in several]
     classes: dict[int, list[tuple[str, np.ndarray]]] = {}
+    every: list[tuple[str, np.ndarray]] = []
     for name, text in texts:
         found = np.unique(_shingles(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))[0])
         if len(found):
+            every.append((name, found))
             classes.setdefault(1 << int(len(found) - 1).bit_length(), []).append((name, found))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = [_Class(step, templates) for step, templates in sorted(classes.items())]
+        searches = [_Class(step, templates, every) for step, templates in sorted(classes.items())]
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
                 shingles, rows = _shingles(data, offsets)
-                found = [m for search in searches for m in search.matches(shingles, rows)]
-                at, name, share, word = zip(*found) if found else ((), (), (), ())
+                found = list(_best([m for search in searches for m in search.matches(shingles, rows)]))
+                at, name, share, word, _ = zip(*found) if found else ((), (), (), (), ())
                 ids = batch.column(0).take(pa.array([row + k for k in at], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(name, pa.string()), pa.array(share, pa.float64()), pa.array(word, pa.int64())],

@@ -170,6 +170,15 @@ def test_license_in_a_long_text(spark):
     assert [(r.doc_id, r.license, r.contained) for r in found] == [(1, "MIT", 1.0)] and 800 < found[0].word <= 900
 
 
+def test_similar_licenses_are_told_apart(spark):
+    rng = random.Random(15)
+    wanted = [(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
+    wanted.append((None, "This work is licensed under the GNU General Public License, version 1"))
+    rows = [(k, f"{sentence(rng)} {text}. {sentence(rng)}") for k, (_, text) in enumerate(wanted)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(wanted) if name]
+
+
 def test_host_boilerplate_goes_and_articles_stay(spark):
     rng = random.Random(7)
     notice = "this shop sends every parcel on the same day it is ordered"
