@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from slo_rollup.llm.importance import resample
 from slo_rollup.llm.language_id import fit_languages, identify_languages
 from slo_rollup.llm.license_scan import scan_licenses
+from slo_rollup.llm.manifest import dataset_manifest, folded, row_hash, witness_digests
 from slo_rollup.llm.merkle import fingerprint_edits
 from slo_rollup.llm.mixing import mix_sources
 from slo_rollup.llm.near_dedup import near_duplicates
@@ -78,3 +80,21 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in every document."""
     return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of all documents by language, and whether it uncovers texts whose capitals were lost.
+
+    A third of the documents are checked with a text in lower case; their
+    recomputed root differs from the manifest's if the text had a capital.
+    """
+    docs = _table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    small_letters = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    tampered = F.when(chosen, row_hash([small_letters if c == "text" else docs[c] for c in columns]))
+    found = dataset_manifest(docs, columns, tampered=tampered)
+    root = folded(F.col("witness"), F.coalesce("tampered", "leaf"))
+    proof = F.sha2(witness_digests(F.col("witness")), 256)
+    found = found.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
