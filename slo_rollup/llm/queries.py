@@ -8,6 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slo_rollup.llm.divergence import source_divergence
 from slo_rollup.llm.importance import resample
 from slo_rollup.llm.language_id import fit_languages, identify_languages
 from slo_rollup.llm.license_scan import scan_licenses
@@ -98,3 +99,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     proof = F.sha2(witness_digests(F.col("witness")), 256)
     found = found.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), root.alias("folded_root"))
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words each overuses."""
+    return source_divergence(_table(spark, data_dir, "documents"))
