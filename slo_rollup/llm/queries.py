@@ -19,6 +19,7 @@ from slo_rollup.llm.near_dedup import near_duplicates
 from slo_rollup.llm.page_text import main_texts
 from slo_rollup.llm.piece_bpe import MODEL_FILE, encoded_texts
 from slo_rollup.llm.quality_rules import judge_quality
+from slo_rollup.llm.repeats import without_repeats
 from slo_rollup.llm.warc import archived_pages
 from slo_rollup.session import configure, fresh_work_dir
 
@@ -104,3 +105,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and which words each overuses."""
     return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of what is left of every document once passages of 35 words or more that occur twice are gone."""
+    found = without_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -88,6 +88,13 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(data) + 1)[starts])
 
 
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the words, themselves hashes, from each start to its end."""
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers_of(_BASE, len(words)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers_of(_BASE_INVERSE, len(words) + 1)[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each row's first word (one more entry at the end)."""
     if lower:
