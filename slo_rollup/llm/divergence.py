@@ -11,10 +11,11 @@ that share a bit can only let through terms that the whole count then discards.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,13 @@ from pyspark.sql.window import Window
 from slo_rollup.llm.tables import small, written
 from slo_rollup.llm.tokens import mix, run_hashes, text_slices, word_spans
 
-LEVELS = (3, 6, 12)  # bytes of the prefixes
+LEVELS = (4, 12)  # bytes of the prefixes
 BITS = 1 << 27  # 16 MB
 CHUNK = 1 << 15  # bits in a row of Spark's bitmap function
 KEPT = 1 << 21  # counts that a task holds before it adds up equal ones
 SCALE = 1_000_000_000
 PRIOR = 5
+TERMS = 4096  # terms for which all sources of a language are compared at once
 # Everything but letters and bytes outside ASCII parts terms; A-Z become a-z.
 _TERM = np.full(256, 32, dtype=np.uint8)
 _TERM[97:123] = _TERM[65:91] = np.arange(97, 123)
@@ -89,51 +91,80 @@ def _prefix_counts(level: int, known: Broadcast | None):
     return run
 
 
+class TermCounts:
+    """Sightings and documents per group and term; terms are known by their hashes."""
+
+    def __init__(self) -> None:
+        self.groups: dict[tuple[str, str], int] = {}
+        self.words: list[str] = []
+        self.hashes, self.numbers = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.parts: list[np.ndarray] = []
+        self.held = 0
+
+    def _number(self, found: np.ndarray, word_at) -> np.ndarray:
+        """The numbers of the terms with the sorted hashes ``found``; new ones are read by ``word_at``."""
+        at = np.searchsorted(self.hashes, found)
+        new = np.flatnonzero(~np.isin(found, self.hashes))
+        if len(new):
+            numbers = len(self.words) + np.arange(len(new))
+            self.words += [word_at(k) for k in new.tolist()]
+            self.hashes = np.insert(self.hashes, at[new], found[new])
+            self.numbers = np.insert(self.numbers, at[new], numbers)
+            at = np.searchsorted(self.hashes, found)
+        return self.numbers[at]
+
+    def add(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, group: np.ndarray) -> None:
+        """Count the terms of some documents; ``owner`` is each term's document and ``group`` each document's group."""
+        found, at, term = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        first, last = starts[at], ends[at]
+        number = self._number(found, lambda k: data[first[k] : last[k]].tobytes().decode("utf-8", "replace"))
+        pair, n = np.unique(owner << 32 | number[term], return_counts=True)  # a document and a term
+        self.parts.append(np.stack([group[pair >> 32] << 32 | pair & 0xFFFFFFFF, n, np.ones_like(n)]))
+        self.held += len(pair)
+        if self.held > KEPT:
+            self._add_up()
+
+    def _add_up(self) -> None:
+        keys, n, docs = np.concatenate(self.parts, axis=1)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        self.parts = [np.stack([keys[first], *(np.add.reduceat(x[order], first) for x in (n, docs))])] if len(keys) else []
+        self.held = len(first)
+
+    def rows(self) -> pa.RecordBatch:
+        """All counts, added up."""
+        self.parts.append(np.zeros((3, 0), dtype=np.int64))
+        self._add_up()
+        keys, n, docs = self.parts[0] if self.parts else np.zeros((3, 0), dtype=np.int64)
+        groups = [pa.array([g[i] for g in self.groups], pa.string()).take(pa.array(keys >> 32)) for i in range(2)]
+        words = pa.array(self.words, pa.string()).take(pa.array(keys & 0xFFFFFFFF))
+        return pa.RecordBatch.from_arrays([*groups, words, pa.array(n), pa.array(docs)], names=["lang", "source", "term", "count", "docs"])
+
+
 def _term_counts(known: Broadcast):
     """Sightings and documents of every whole term with a frequent prefix, by language and source."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple, list[int]] = {}
+        counts = TermCounts()
         for batch in batches:
             langs = batch.column("lang_hash").to_numpy().view(np.uint64)
-            groups = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist()))
-            numbers = {g: k for k, g in enumerate(dict.fromkeys(groups))}
-            group = np.array([numbers[g] for g in groups], dtype=np.int64)
-            names = list(numbers)
+            names = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+            group = np.array([counts.groups.setdefault(g, len(counts.groups)) for g in names], dtype=np.int64)
             for row, data, offsets in text_slices(batch.column("text")):
                 data, starts, ends, owner = terms(data, offsets)
                 on = _frequent(known.value, prefix_bits(data, starts, ends, langs[row + owner], LEVELS[-1]))
-                starts, ends, owner = starts[on], ends[on], owner[on]
-                whole = run_hashes(data, starts, ends)
-                _, at, term = np.unique(whole, return_index=True, return_inverse=True)
-                pair, n = np.unique(owner * len(at) + term, return_counts=True)  # a document and a term
-                own = group[row + pair // max(len(at), 1)] * len(at) + pair % max(len(at), 1)
-                key, inverse = np.unique(own, return_inverse=True)
-                sightings = np.bincount(inverse, weights=n, minlength=len(key)).astype(np.int64).tolist()
-                documents = np.bincount(inverse, minlength=len(key)).tolist()
-                text = data.tobytes()
-                words = [text[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-                for k, count, docs in zip(key.tolist(), sightings, documents):
-                    entry = found.setdefault((*names[k // len(at)], words[k % len(at)]), [0, 0])
-                    entry[0] += count
-                    entry[1] += docs
-                if len(found) > KEPT // 4:
-                    yield _as_rows(found)
-                    found = {}
-        yield _as_rows(found)
+                counts.add(data, starts[on], ends[on], owner[on], group[row:])
+            if counts.held > KEPT // 2:
+                yield counts.rows()
+                counts = TermCounts()
+        yield counts.rows()
 
     return run
 
 
-def _as_rows(found: dict[tuple, list[int]]) -> pa.RecordBatch:
-    keys, counts = list(found), list(found.values())
-    columns = [pa.array([k[i] for k in keys], pa.string()) for i in range(3)]
-    numbers = [pa.array([c[i] for c in counts], pa.int64()) for i in range(2)]
-    return pa.RecordBatch.from_arrays(columns + numbers, names=["lang", "source", "term", "count", "docs"])
-
-
-def frequent_terms(texts: DataFrame, least: int) -> DataFrame:
-    """(lang, source, term, count) of the terms found in ``least`` documents of their language or more.
+def term_counts(texts: DataFrame, least: int) -> DataFrame:
+    """(lang, source, term, count, docs) of all terms whose prefixes are in ``least`` documents of their language.
 
     ``texts`` has lang, source and text, none of them null but text.
     """
@@ -149,10 +180,7 @@ def frequent_terms(texts: DataFrame, least: int) -> DataFrame:
             bits[k * CHUNK // 8 : (k + 1) * CHUNK // 8] = np.frombuffer(part, dtype=np.uint8)
         known = sc.broadcast(bits)
     found = texts.mapInArrow(_term_counts(known), "lang string, source string, term string, count bigint, docs bigint")
-    found = found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
-    found = written(found, "terms")
-    kept = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least)
-    return found.drop("docs").join(kept.drop("docs"), ["lang", "term"])
+    return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def _share(count: Column, total: Column) -> Column:
@@ -162,6 +190,21 @@ def _share(count: Column, total: Column) -> Column:
     return F.floor((parts - parts % total) / total).cast("bigint") + 1
 
 
+def _distances(shares: pa.Table, sources: pa.Table) -> pa.Table:
+    """Summed differences between all sources of a language over some of its terms."""
+    names = sources["source"].combine_chunks()
+    terms = shares["term"].combine_chunks().dictionary_encode()
+    table = np.repeat(sources["none"].to_numpy()[:, None], len(terms.dictionary), axis=1)
+    table[pc.index_in(shares["source"], names).to_numpy(), terms.indices.to_numpy()] = shares["p"].to_numpy()
+    apart = [np.abs(table - row).sum(axis=1) for row in table]
+    n = len(names)
+    one, two = np.divmod(np.arange(n * n), n)
+    keep = one != two
+    columns = [names.take(pa.array(one[keep])), names.take(pa.array(two[keep])), pa.array(np.concatenate(apart)[keep])]
+    lang = pa.repeat(sources["lang"][0], int(keep.sum()))
+    return pa.Table.from_arrays([lang, *columns], names=["lang", "source", "item", "value"])
+
+
 def source_divergence(
     docs: DataFrame, least: int = 30, top: int = 50, text_col: str = "text", lang_col: str = "lang", source_col: str = "source"
 ) -> DataFrame:
@@ -169,41 +212,35 @@ def source_divergence(
 
     Rows (lang, source, part, item, value, rank). ``pair``: item is another
     source of the language, value the summed difference of the shares of all
-    kept terms. ``term``: item is one of the ``top`` terms whose share exceeds
-    the language's most, value the excess. Shares are in billionths. A null text,
-    language or source counts as empty. A source without kept terms still has
-    its pairs; without any document there are no rows.
+    terms found in ``least`` of the language's documents. ``term``: item is one
+    of the ``top`` such terms whose share exceeds the language's most, value the
+    excess. Shares are in billionths. A null text, language or source counts as
+    empty. A source without such terms still has its pairs; without any document
+    there are no rows.
     """
     names = {"lang": lang_col, "source": source_col, "text": text_col}
     texts = docs.select(*(F.coalesce(docs[c].cast("string"), F.lit("")).alias(n) for n, c in names.items()))
-    counts = written(frequent_terms(texts, least), "kept-terms")
-    overall = counts.groupBy("lang", "term").agg(F.sum("count").alias("count"))
-    of_lang = overall.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("count").alias("n"))
-    of_lang = of_lang.select("lang", "kept", (F.col("n") + PRIOR * F.col("kept")).alias("lang_total"))
+    found = written(term_counts(texts, least), "terms")
+    kept = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("all"))
+    counts = written(found.drop("docs").join(kept.where(F.col("docs") >= least).drop("docs"), ["lang", "term"]), "kept-terms")
+
+    of_lang = counts.groupBy("lang", "term").agg(F.first("all").alias("all"))
+    of_lang = of_lang.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("all").alias("all"))
     of_group = counts.groupBy("lang", "source").agg(F.sum("count").alias("n"))
     groups = texts.select("lang", "source").distinct().join(of_group, ["lang", "source"], "left").join(of_lang, "lang", "left")
-    groups = groups.fillna(0, ["n", "kept"]).withColumn("total", F.col("n") + PRIOR * F.col("kept"))
-    groups = groups.withColumn("none", F.coalesce(_share(F.lit(0), F.col("total")), F.lit(0)))  # share of a term it lacks
-    groups = written(groups.drop("n"), "groups")
+    groups = groups.fillna(0, ["n", "kept", "all"])
+    total, lang_total = F.col("n") + PRIOR * F.col("kept"), F.col("all") + PRIOR * F.col("kept")
+    none = F.coalesce(_share(F.lit(0), total), F.lit(0)).alias("none")  # share of a term that the source lacks
+    parts = F.greatest(F.ceil(F.col("kept") / TERMS), F.lit(1)).alias("parts")
+    groups = written(groups.select("lang", "source", none, parts, total.alias("total"), lang_total.alias("lang_total")), "groups")
 
     shares = counts.join(small(groups), ["lang", "source"]).withColumn("p", _share(F.col("count"), F.col("total")))
-    shares = written(shares.select("lang", "source", "term", "p", "none", "lang_total"), "shares")
-    excess = shares.join(overall, ["lang", "term"]).withColumn("value", F.col("p") - _share(F.col("count"), F.col("lang_total")))
-    excess = excess.where("value > 0").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
-
-    # Terms that both lack differ by the same amount, so only terms that one of two sources has are gone through.
-    one = shares.select("lang", "term", "source", "p", "none")
-    two = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("none").alias("no_q"))
-    neither = F.abs(F.col("none") - F.col("no_q"))
-    lacking = small(groups.select("lang", F.col("source").alias("item"), F.col("none").alias("no_q")))
-    beside = F.abs(F.col("p") - F.col("no_q")) - neither
-    single = one.join(lacking, "lang").where("source <> item").groupBy("lang", "source", "item").agg(F.sum(beside).alias("more"))
-    both = F.abs(F.col("p") - F.col("q")) - F.abs(F.col("p") - F.col("no_q")) - F.abs(F.col("none") - F.col("q")) + neither
-    common = one.join(two, ["lang", "term"]).where("source <> item").groupBy("lang", "source", "item").agg(F.sum(both).alias("more"))
-    every = groups.select("lang", "source", "none", "kept").join(lacking, "lang").where("source <> item")
-    every = every.select("lang", "source", "item", (F.col("kept") * neither).alias("more"))
-    turned = single.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "more")
-    pairs = every.union(single).union(turned).union(common).groupBy("lang", "source", "item").agg(F.sum("more").alias("value"))
+    excess = shares.withColumn("value", F.col("p") - _share(F.col("all"), F.col("lang_total"))).where("value > 0")
+    excess = excess.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
+    some = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), "parts").alias("k")).groupBy("lang", "k")
+    every = groups.select("lang", "source", "none", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("k"))
+    pairs = some.cogroup(every.groupBy("lang", "k")).applyInArrow(_distances, "lang string, source string, item string, value bigint")
+    pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
