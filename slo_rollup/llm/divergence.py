@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -183,26 +183,41 @@ def term_counts(texts: DataFrame, least: int) -> DataFrame:
     return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
-def _share(count: Column, total: Column) -> Column:
-    """Smoothed share of ``count`` in ``total``, in billionths and exact at any size; null if the total is 0."""
-    parts = F.lit(SCALE).cast("decimal(10,0)") * (count + PRIOR).cast("decimal(20,0)")
-    total = F.when(total > 0, total).cast("decimal(20,0)")
-    return F.floor((parts - parts % total) / total).cast("bigint") + 1
+def shares(counts: np.ndarray, total: int) -> np.ndarray:
+    """Smoothed shares of ``counts`` in ``total``, in billionths and exact."""
+    if len(counts) and counts.max() > (1 << 62) // SCALE:
+        counts = counts.astype(object)  # beyond 64 bits
+    return (1 + SCALE * (counts + PRIOR) // max(total, 1)).astype(np.int64)
+
+
+def _compare(top: int):
+    """Differences between all sources of a language over some of its terms, and the terms that each overuses."""
+
+    def run(counts: pa.Table, sources: pa.Table) -> pa.Table:
+        names = sources["source"].combine_chunks()
+        coded = counts["term"].combine_chunks().dictionary_encode()
+        words, n = coded.dictionary, len(names)
+        seen = np.zeros((n, len(words)), dtype=np.int64)
+        seen[pc.index_in(counts["source"], names).to_numpy(), coded.indices.to_numpy()] = counts["count"].to_numpy()
+        own = np.stack([shares(row, total) for row, total in zip(seen, sources["total"].to_pylist())])
+        whole = shares(seen.sum(axis=0), sources["lang_total"][0].as_py())
+        found = []
+        for k in range(n):
+            apart = np.abs(own - own[k]).sum(axis=1)
+            others = np.flatnonzero(np.arange(n) != k)
+            more = np.where(seen[k] > 0, own[k] - whole, 0)
+            least = max(np.partition(more, -top)[-top], 1) if len(more) > top else 1  # terms that tie with the last one stay
+            often = np.flatnonzero(more >= least)
+            found += [(k, "pair", names.take(pa.array(others)), apart[others]), (k, "term", words.take(pa.array(often)), more[often])]
+        items = pa.concat_arrays([items for _, _, items, _ in found])
+        lengths = [len(values) for *_, values in found]
+        source = names.take(pa.array(np.repeat([k for k, *_ in found], lengths)))
+        part = pa.array(np.repeat([part for _, part, *_ in found], lengths), pa.string())
+        lang = pa.repeat(sources["lang"][0], len(items))
+        values = pa.array(np.concatenate([values for *_, values in found]))
+        return pa.Table.from_arrays([lang, source, part, items, values], names=["lang", "source", "part", "item", "value"])
 
-
-def _distances(shares: pa.Table, sources: pa.Table) -> pa.Table:
-    """Summed differences between all sources of a language over some of its terms."""
-    names = sources["source"].combine_chunks()
-    terms = shares["term"].combine_chunks().dictionary_encode()
-    table = np.repeat(sources["none"].to_numpy()[:, None], len(terms.dictionary), axis=1)
-    table[pc.index_in(shares["source"], names).to_numpy(), terms.indices.to_numpy()] = shares["p"].to_numpy()
-    apart = [np.abs(table - row).sum(axis=1) for row in table]
-    n = len(names)
-    one, two = np.divmod(np.arange(n * n), n)
-    keep = one != two
-    columns = [names.take(pa.array(one[keep])), names.take(pa.array(two[keep])), pa.array(np.concatenate(apart)[keep])]
-    lang = pa.repeat(sources["lang"][0], int(keep.sum()))
-    return pa.Table.from_arrays([lang, *columns], names=["lang", "source", "item", "value"])
+    return run
 
 
 def source_divergence(
@@ -229,20 +244,17 @@ def source_divergence(
     of_group = counts.groupBy("lang", "source").agg(F.sum("count").alias("n"))
     groups = texts.select("lang", "source").distinct().join(of_group, ["lang", "source"], "left").join(of_lang, "lang", "left")
     groups = groups.fillna(0, ["n", "kept", "all"])
-    total, lang_total = F.col("n") + PRIOR * F.col("kept"), F.col("all") + PRIOR * F.col("kept")
-    none = F.coalesce(_share(F.lit(0), total), F.lit(0)).alias("none")  # share of a term that the source lacks
+    totals = [(F.col(n) + PRIOR * F.col("kept")).alias(name) for n, name in (("n", "total"), ("all", "lang_total"))]
     parts = F.greatest(F.ceil(F.col("kept") / TERMS), F.lit(1)).alias("parts")
-    groups = written(groups.select("lang", "source", none, parts, total.alias("total"), lang_total.alias("lang_total")), "groups")
+    groups = written(groups.select("lang", "source", parts, *totals), "groups")
 
-    shares = counts.join(small(groups), ["lang", "source"]).withColumn("p", _share(F.col("count"), F.col("total")))
-    excess = shares.withColumn("value", F.col("p") - _share(F.col("all"), F.col("lang_total"))).where("value > 0")
-    excess = excess.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
-    some = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), "parts").alias("k")).groupBy("lang", "k")
-    every = groups.select("lang", "source", "none", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("k"))
-    pairs = some.cogroup(every.groupBy("lang", "k")).applyInArrow(_distances, "lang string, source string, item string, value bigint")
-    pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value")
+    some = counts.join(small(groups.select("lang", "parts").distinct()), "lang")
+    some = some.select("lang", "source", "term", "count", F.pmod(F.xxhash64("term"), "parts").alias("k")).groupBy("lang", "k")
+    every = groups.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy("lang", "k")
+    kinds = "lang string, source string, part string, item string, value bigint"
+    found = written(some.cogroup(every).applyInArrow(_compare(top), kinds), "differences")
 
+    pairs = found.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    ranked = [part.withColumn("rank", F.row_number().over(order)) for part in (pairs, excess)]
-    return ranked[0].unionByName(ranked[1].where(F.col("rank") <= top))
+    pairs, terms = (rows.withColumn("rank", F.row_number().over(order)) for rows in (pairs, found.where("part = 'term'")))
+    return pairs.unionByName(terms.where(F.col("rank") <= top))
