@@ -14,9 +14,9 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import SparkFiles
@@ -26,19 +26,11 @@ from pyspark.sql import functions as F
 MODEL_FILE = "piece_bpe_32k.model"
 KEPT_WORDS = 200_000  # encoded words that a task remembers before it starts afresh
 TEXTS = 256  # texts encoded together
-_ID = np.uint32
 _START = 1 << 24  # stands before the first piece of a word
 _MARK = "▁"  # stands for a space
 _WORD = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
 
 
-def _parted(word: str, letters: set[str]) -> tuple[str, str, str]:
-    """What comes before, in and after the first run of characters outside ``letters``."""
-    start = next(k for k, c in enumerate(word) if c not in letters)
-    end = next((k for k in range(start, len(word)) if word[k] in letters), len(word))
-    return word[:start], word[start:end], word[end:]
-
-
 class PieceEncoder:
     """Encodes and decodes with a byte-pair sentencepiece model that has byte pieces.
 
@@ -71,14 +63,17 @@ class PieceEncoder:
         for value, i in self._bytes.items():
             self._surface[i] = bytes([value])
         self._automaton = ahocorasick.Automaton()
-        for i in plain:
-            self._automaton.add_word(pieces[i], i)
+        self._beside: list[dict[int, bool]] = [{} for _ in plain]  # of each piece: which pieces may stand before it
+        self._pairs = 0
+        for i, beside in zip(plain, self._beside):
+            self._automaton.add_word(pieces[i], (i, len(pieces[i]), beside))
         self._lengths = [len(p) for p in pieces]
+        self._decimals = [str(i) for i in range(len(pieces))]
         self._letters = set().union(*(pieces[i] for i in plain))
+        self._runs = re.compile("[{0}]+|[^{0}]+".format(re.escape("".join(sorted(self._letters)))))
         self._automaton.make_automaton()
         self._merges: dict[int, tuple[list, list]] = {}
-        self._beside: dict[int, bool] = {}
-        self._words: dict[str, bytes] = {"": b""}
+        self._words: dict[str, list[int]] = {}
 
     def _history(self, piece: int) -> tuple[list, list]:
         """How a piece is merged from its characters: (score, leftmost part) and (score, rightmost part) before each merge."""
@@ -104,67 +99,71 @@ class PieceEncoder:
         The best merge comes first, of equal ones the leftmost; merges inside
         either piece are replayed in that order beside the one across the border.
         """
+        self._pairs += 1
         if one == _START:  # a piece may begin a word if its own characters merge into it
-            known = self._history(two)[0][-1][1] == self._pieces[two]
-        else:
-            a, b = self._history(one)[1], self._history(two)[0]
-            i = j = 0
-            while True:
-                across = self._score.get(a[i][1] + b[j][1])
-                inside_a, inside_b = a[i][0], b[j][0]
-                if across is not None and (inside_a is None or across > inside_a) and (inside_b is None or across >= inside_b):
-                    known = False
-                    break
-                if inside_a is None and inside_b is None:
-                    known = True
-                    break
-                if inside_b is None or (inside_a is not None and inside_a >= inside_b):
-                    i += 1
-                else:
-                    j += 1
-        if len(self._beside) > 2 * KEPT_WORDS:
-            self._beside.clear()
-        self._beside[one << 32 | two] = known
-        return known
+            return self._history(two)[0][-1][1] == self._pieces[two]
+        a, b = self._history(one)[1], self._history(two)[0]
+        i = j = 0
+        while True:
+            across = self._score.get(a[i][1] + b[j][1])
+            inside_a, inside_b = a[i][0], b[j][0]
+            if across is not None and (inside_a is None or across > inside_a) and (inside_b is None or across >= inside_b):
+                return False
+            if inside_a is None and inside_b is None:
+                return True
+            if inside_b is None or (inside_a is not None and inside_a >= inside_b):
+                i += 1
+            else:
+                j += 1
 
     def _encode_words(self, words: set[str]) -> None:
         """Add the ids of ``words`` to the known ones, in order, so that a common prefix is worked out once."""
-        lengths, beside, known = self._lengths, self._beside, self._words
+        known, whole = self._words, self._letters.issuperset
+        # No piece holds an odd character, so these part a word.
+        odd = {word: self._runs.findall(word) for word in words if not whole(word)}
+        plain = words.difference(odd).union(*([r for r in runs if r[0] in self._letters] for runs in odd.values()))
         before_it, last = "", [_START]  # last: the piece that ends each prefix
-        for word in sorted(words):
-            if not self._letters.issuperset(word):  # no piece holds such a character, so it parts the word
-                head, odd, tail = _parted(word, self._letters)
-                self._encode_words({head, tail}.difference(known))
-                known[word] = known[head] + np.array([self._bytes[b] for b in odd.encode()], dtype=_ID).tobytes() + known[tail]
-                continue
+        for word in sorted(plain.difference(known)):
             common = 0
             for x, y in zip(before_it, word):
                 if x != y:
                     break
                 common += 1
             last = last[: common + 1] + [-1] * (len(word) - common)
-            for end, piece in self._automaton.iter(word):
-                if end >= common and (before := last[end + 1 - lengths[piece]]) >= 0:
-                    fits = beside.get(before << 32 | piece)
+            for end, (piece, length, beside) in self._automaton.iter(word):
+                if end >= common and (before := last[end + 1 - length]) >= 0:
+                    fits = beside.get(before)
                     if fits is None:
-                        fits = self._compatible(before, piece)
+                        fits = beside[before] = self._compatible(before, piece)
                     if fits:
                         last[end + 1] = piece
             ids, at = [], len(word)
             while at:
                 ids.append(last[at])
-                at -= lengths[last[at]]
-            known[word] = np.array(ids[::-1], dtype=_ID).tobytes()
+                at -= self._lengths[last[at]]
+            ids.reverse()
+            known[word] = ids
             before_it = word
+        for word, runs in odd.items():
+            known[word] = [i for r in runs for i in (known[r] if r[0] in self._letters else map(self._bytes.get, r.encode()))]
 
     def encode_batch(self, texts: list[str | None]) -> list[list[int]]:
         """Ids of each whole text, then the end id; a null text is empty."""
         split = [_WORD.findall(_MARK + text.replace(" ", _MARK)) if text else [] for text in texts]
         if len(self._words) > KEPT_WORDS:
-            self._words = {"": b""}
+            self._words = {}
+        if self._pairs > 2 * KEPT_WORDS:
+            self._pairs = 0
+            for beside in self._beside:
+                beside.clear()
         self._encode_words(set().union(*split).difference(self._words))
         known = self._words.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), dtype=_ID).tolist() + [self.end_id] for words in split]
+        return [[*chain.from_iterable(map(known, words)), self.end_id] for words in split]
+
+    def digests(self, ids: list[int]) -> tuple[str, str]:
+        """SHA-256 of the decimal ids, joined by a space, and of the text that they decode to."""
+        decimals = " ".join(map(self._decimals.__getitem__, ids))
+        return hashlib.sha256(decimals.encode()).hexdigest(), hashlib.sha256(self.decode(ids).encode()).hexdigest()
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the leading space that encoding adds."""
@@ -197,13 +196,10 @@ def encoded_texts(
             for start in range(0, batch.num_rows, TEXTS):
                 part = batch.slice(start, TEXTS)
                 ids = encoder.encode_batch(part.column(1).to_pylist())
-                texts = map(encoder.decode, ids)
                 if digests:
-                    of_ids = [hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]
-                    of_texts = [hashlib.sha256(x.encode()).hexdigest() for x in texts]
-                    columns = [pa.array(map(len, ids), pa.int64()), pa.array(of_ids), pa.array(of_texts)]
+                    columns = [pa.array(map(len, ids), pa.int64()), *map(pa.array, zip(*map(encoder.digests, ids)))]
                 else:
-                    columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(texts, pa.string())]
+                    columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
 
     rest = "n_tokens bigint, ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>, decoded string"
