@@ -12,6 +12,8 @@ fanned out to one row per metric with ``inline``. Exact quantiles use Spark's
 service with many rows per window costs memory in proportion to its distinct
 rates, not its rows. ``quantiles="approx"`` swaps in the fixed-size
 ``percentile_approx`` sketch for groups where even that is too much, and
+``quantiles="spread"`` keeps them exact for groups of any size by ranking values
+over many tasks, at the price of two more passes per metric, and
 ``quantiles="none"`` leaves them NULL for callers that read none: Catalyst can't
 prune an aggregate that only a discarded field of ``inline`` uses.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slo_rollup.functions.time import add_hours, hour_floor, hour_of_day, iso_weekday
+from slo_rollup.operators.quantiles import exact_quantiles
 from slo_rollup.schemas import DEFAULT_METRICS, ENTITY, FEATURES, MetricSpec
 
 QUANTILES = (0.25, 0.5, 0.75, 0.95)
@@ -126,7 +129,14 @@ def hourly_groups(
     quantiles: str = "exact",
 ) -> DataFrame:
     """One row per key and UTC hour with every metric's aggregates side by side."""
-    return metrics.groupBy(*keys, hour_floor("ts").alias("ts_hour")).agg(*hour_aggregates(specs, quantiles))
+    if quantiles != "spread":
+        return metrics.groupBy(*keys, hour_floor("ts").alias("ts_hour")).agg(*hour_aggregates(specs, quantiles))
+    found = hourly_groups(metrics, specs, keys, "none").drop(*(f"_q{i}" for i in range(len(specs))))
+    rows = metrics.withColumn("ts_hour", hour_floor("ts"))
+    for i, spec in enumerate(specs):
+        of_metric = exact_quantiles(rows, [*keys, "ts_hour"], F.col(spec.value), QUANTILES, f"_q{i}")
+        found = found.join(of_metric, [*keys, "ts_hour"], "left")
+    return found
 
 
 def to_long(grouped: DataFrame, specs: Sequence[MetricSpec] = DEFAULT_METRICS, keys: Sequence[str] = ENTITY) -> DataFrame:

@@ -21,6 +21,7 @@ from slo_rollup.functions.time import (
     hours_between,
     seconds_between,
 )
+from slo_rollup.operators.quantiles import exact_quantiles
 from slo_rollup.schemas import DEFAULT_METRICS, ENTITY, MEASURES, METRICS_5M, MetricSpec
 
 WINDOWS_PER_HOUR = 12
@@ -150,19 +151,20 @@ def ingest_delay_profile(rows: DataFrame) -> DataFrame:
     (``ts`` hour + 2 h), when the hourly run would already have closed its hour.
     """
     delay = seconds_between("ts", "ingested_at")
-    hour = hour_floor("ts")
-    late_after = F.timestamp_micros(F.unix_micros(hour) + F.lit(2 * MICROS_PER_HOUR))
-    g = rows.groupBy(hour.alias("ts_hour")).agg(
+    late_after = F.timestamp_micros(F.unix_micros("ts_hour") + F.lit(2 * MICROS_PER_HOUR))
+    rows = rows.select("ts", "ingested_at", hour_floor("ts").alias("ts_hour"))
+    counts = rows.groupBy("ts_hour").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.percentile(delay, [0.5, 0.95]).alias("_q"),
         F.max(delay).alias("max_delay"),
         F.count_if(F.col("ingested_at") > late_after).alias("late_rows"),
     )
-    return g.select(
+    # Delays are almost all distinct, so an hour's quantiles are found without gathering the hour.
+    quantiles = exact_quantiles(rows, ["ts_hour"], delay, [0.5, 0.95], "_q")
+    return counts.join(quantiles, "ts_hour", "left").select(
         "ts_hour",
         "rows",
-        F.get("_q", 0).alias("p50_delay"),
-        F.get("_q", 1).alias("p95_delay"),
+        F.get("_q", F.lit(0)).alias("p50_delay"),
+        F.get("_q", F.lit(1)).alias("p95_delay"),
         "max_delay",
         "late_rows",
     )

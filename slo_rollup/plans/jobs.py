@@ -72,7 +72,7 @@ def latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same features per application and hour, over all its services' windows."""
     configure(spark)
-    return rollup.closed_hourly_features(read_metrics(spark, data_dir), keys=("application_id",))
+    return rollup.closed_hourly_features(read_metrics(spark, data_dir), keys=("application_id",), quantiles="spread")
 
 
 def approx_hourly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
