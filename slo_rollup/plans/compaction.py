@@ -1,17 +1,20 @@
 """Compaction: rewrite chosen month partitions keeping only the newest versions.
 
-Steps, each safe to stop at:
+Steps, each safe to stop at, as readers see the same newest versions after each
+file that is moved:
 
 1. stage: the newest version of every row of the chosen months is written to
-   ``_compaction/<id>/`` under the table, then a ``_READY`` file is created;
-2. replace: the chosen month partitions are overwritten from the staged copy
-   with dynamic partition overwrite, so other months are not touched;
-3. clean up: the staged copy is removed.
-
-A stop during step 1 leaves the table as it was. After a stop during step 2,
-the next compaction takes the ready staged copy together with what the table
-holds by then, so it restores a half-replaced month and keeps every row written
-since. It marks that copy ``_DONE`` and leaves its files, as it did not write them.
+   ``_compaction/<id>/`` under the table;
+2. publish: the staged files move into the month folders, beside the old ones,
+   where their rows count as repeats;
+3. retire: exactly the files that the months held before step 1 move to
+   ``_retired/<id>/``, which readers skip.
+
+Files written to the months meanwhile stay. After a stop, the next compaction of
+the month finds repeats at worst and removes them like any others; staged copies
+of stopped runs are retired too. Run one compaction of a table at a time.
+Nothing under ``_retired/`` is needed again: delete it once no reader that began
+before the compaction is left.
 
 With a ``CompactionLog``, each run appends one row that says what it did, also
 when it stops with an error.
@@ -33,8 +36,7 @@ from slo_rollup.sources import fs
 from slo_rollup.sources.feature_store import FeatureStore
 
 COMPACTION_DIR = "_compaction"
-READY = "_READY"
-DONE = "_DONE"
+RETIRED_DIR = "_retired"
 
 
 class CompactionLog:
@@ -56,22 +58,19 @@ class CompactionLog:
         self.spark.createDataFrame([row], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
-def _replace_from(store: FeatureStore, staged: str) -> None:
-    spark = store.spark
-    rows = spark.read.schema(schemas.STORED_FEATURES).parquet(staged).select(*schemas.STORED_COLUMNS)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ts_month")
-        .parquet(store.path)
-    )
+def _data_files(store: FeatureStore, root: str, months: Sequence[int]) -> list[tuple[str, str]]:
+    """(month folder, name) of the data files of ``months`` under ``root``."""
+    folders = [f"ts_month={month}" for month in months]
+    names = ((f, name) for f in folders for name in fs.list_names(store.spark, posixpath.join(root, f)))
+    return [(folder, name) for folder, name in names if not name.startswith((".", "_"))]
 
 
-def _leftovers(store: FeatureStore) -> list[str]:
-    """Ready staged copies that a stopped compaction may not have put in place."""
-    root = posixpath.join(store.path, COMPACTION_DIR)
-    copies = [posixpath.join(root, name) for name in fs.list_names(store.spark, root)]
-    return [c for c in copies if READY in (names := fs.list_names(store.spark, c)) and DONE not in names]
+def _move(store: FeatureStore, files: Sequence[tuple[str, str]], source: str, target: str, prefix: str = "") -> None:
+    for folder in {folder for folder, _ in files}:
+        fs.mkdirs(store.spark, posixpath.join(target, folder))
+    for folder, name in files:
+        if not fs.rename(store.spark, posixpath.join(source, folder, name), posixpath.join(target, folder, prefix + name)):
+            raise OSError(f"could not move {folder}/{name} to {target}")
 
 
 def compact_months(
@@ -84,39 +83,38 @@ def compact_months(
     """Keep only the newest version per key in each of ``months`` (yyyymm).
 
     Reads prune to the chosen partitions, and other months stay byte for byte
-    as they were, except those that a stopped compaction left half replaced.
-    ``on_staged`` is called before anything is replaced; a raise stops the run there.
+    as they were. ``on_staged`` is called before any file is published; a raise
+    stops the run there.
     """
     spark = store.spark
     store.ensure()
     started = datetime.now(timezone.utc)
-    leftovers = _leftovers(store)
-    held = [name.partition("=") for copy in leftovers for name in fs.list_names(spark, copy)]
-    chosen = sorted({int(m) for m in months} | {int(m) for column, _, m in held if column == "ts_month"})
-    staged = posixpath.join(store.path, COMPACTION_DIR, uuid.uuid4().hex)
+    chosen = sorted({int(m) for m in months})
+    copies = posixpath.join(store.path, COMPACTION_DIR)
+    retired = posixpath.join(store.path, RETIRED_DIR)
+    leftovers = fs.list_names(spark, copies)
+    run = uuid.uuid4().hex
+    staged = posixpath.join(copies, run)
 
     def stored() -> DataFrame:
         return store.own().where(F.col("ts_month").isin(chosen))
 
     before = stored().count() if log else 0
     try:
-        rows = stored()
-        for copy in leftovers:
-            held_rows = spark.read.schema(schemas.STORED_FEATURES).parquet(copy)
-            rows = rows.unionByName(held_rows.select(*schemas.STORED_COLUMNS))
+        old = _data_files(store, store.path, chosen)  # listed before they are read, so nothing unread is retired
         (
-            latest_versions(rows, key)
+            latest_versions(stored(), key)
             .sortWithinPartitions("ts_month", *schemas.TABLE_KEY)
-            .write.mode("overwrite")
-            .partitionBy("ts_month")
+            .write.partitionBy("ts_month")
             .parquet(staged)
         )
-        fs.touch(spark, posixpath.join(staged, READY))
         if on_staged is not None:
             on_staged()
+        _move(store, _data_files(store, staged, chosen), staged, store.path, f"{run}-")
+        _move(store, old, store.path, posixpath.join(retired, run))
         for copy in leftovers:
-            fs.touch(spark, posixpath.join(copy, DONE))
-        _replace_from(store, staged)
+            fs.mkdirs(spark, retired)
+            fs.rename(spark, posixpath.join(copies, copy), posixpath.join(retired, copy))
         fs.delete(spark, staged, recursive=True)
     finally:
         if log:

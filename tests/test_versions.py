@@ -80,28 +80,43 @@ def test_compaction_touches_only_chosen_month(spark):
     assert sorted(map(tuple, versions.latest_versions(after).collect())) == sorted(map(tuple, before))
 
 
-@pytest.mark.parametrize("stop_at", ["touch", "_replace_from", "replaced"])
-def test_stopped_compaction_keeps_later_rows(spark, monkeypatch, stop_at):
+def test_readers_see_no_change_wherever_a_compaction_stops(spark, monkeypatch):
     store = FeatureStore(spark, posixpath.join(fresh_work_dir(spark, "stopped-compaction"), "features"))
-    jan = datetime(2024, 1, 31, 23, tzinfo=UTC)
-    frame(spark, [feature(0, 1.0, T1, month=jan), feature(0, 2.0, T2, month=jan)]).write.partitionBy("ts_month").parquet(store.path)
-    replace = compaction._replace_from
-
-    def stop(*args):
-        if stop_at == "replaced":
-            replace(*args)
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as m:
-        m.setattr(*((compaction.fs, "touch") if stop_at == "touch" else (compaction, "_replace_from")), stop)
-        with pytest.raises(RuntimeError):
-            compact_months(store, [202401])
-    later = frame(spark, [feature(0, 5.0, T1, month=jan, service="svc-2"), feature(0, 9.0, datetime(2024, 2, 2, tzinfo=UTC), month=jan)])
-    later.write.mode("append").partitionBy("ts_month").parquet(store.path)
-    before = sorted(map(tuple, versions.latest_versions(store.own()).collect()))
-    for _ in range(2):
-        compact_months(store, [202401])
-        assert sorted(map(tuple, store.own().collect())) == before
+    jan, feb = datetime(2024, 1, 31, 23, tzinfo=UTC), datetime(2024, 2, 1, 0, tzinfo=UTC)
+
+    def write(*rows):
+        frame(spark, list(rows)).write.mode("append").partitionBy("ts_month").parquet(store.path)
+
+    def current():
+        return sorted(map(tuple, versions.latest_versions(store.own()).collect()))
+
+    write(feature(0, 1.0, T1, month=jan), feature(0, 3.0, T1, month=feb))
+    write(feature(0, 2.0, T2, month=jan), feature(0, 4.0, T2, month=feb))
+    rename, moves = compaction.fs.rename, 0
+    for last in range(12):  # stop before the first move, after it, and so on until a run gets through
+        moves, seen = 0, current()
+
+        def stop(*args):
+            nonlocal moves
+            assert current() == seen
+            if moves == last:
+                raise InterruptedError
+            moves += 1
+            return rename(*args)
+
+        with monkeypatch.context() as m:
+            m.setattr(compaction.fs, "rename", stop)
+            try:
+                compact_months(store, [202401])
+                break
+            except InterruptedError:
+                assert current() == seen
+        write(feature(0, 5.0 + last, datetime(2024, 2, 2 + last, tzinfo=UTC), month=jan, service="later"))
+    assert 2 <= last < 11
+    compact_months(store, [202401])
+    assert store.own().where("ts_month = 202401").count() == 2 and store.own().where("ts_month = 202402").count() == 2
+    assert current() == seen
+    assert compaction.fs.list_names(spark, posixpath.join(store.path, compaction.COMPACTION_DIR)) == []
 
 
 def test_compactions_are_logged(spark):
