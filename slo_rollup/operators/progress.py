@@ -57,6 +57,26 @@ def resume_cursor(features: DataFrame, metrics: Sequence[str] = METRIC_NAMES) ->
     return per_hour.agg(F.max("ts_hour").alias("cursor_hour"))
 
 
+def stored_months(features: DataFrame) -> list[int]:
+    """The months that the table holds, newest first."""
+    return sorted((row[0] for row in features.select("ts_month").distinct().collect()), reverse=True)
+
+
+def newest_complete_month(
+    features: DataFrame, months: Sequence[int] | None = None, metrics: Sequence[str] = METRIC_NAMES
+) -> DataFrame:
+    """The rows of the newest month with an hour that holds every configured metric; no rows if there is none.
+
+    Months are tried one by one from the newest, so a long history is not read:
+    the resume cursor almost always lies in the first of them.
+    """
+    for month in stored_months(features) if months is None else months:
+        rows = features.where(F.col("ts_month") == F.lit(month))
+        if resume_cursor(rows, metrics).first()["cursor_hour"] is not None:
+            return rows
+    return features.where(F.lit(False))
+
+
 def plan_range(bounds: DataFrame, cursor: DataFrame) -> DataFrame:
     """One row planning a run from the source bounds and the resume cursor.
 
@@ -103,7 +123,8 @@ def plan_range(bounds: DataFrame, cursor: DataFrame) -> DataFrame:
 
 def pending_range(metrics: DataFrame, features: DataFrame, metric_names: Sequence[str] = METRIC_NAMES) -> DataFrame:
     """The plan of the next incremental run over these tables (see ``plan_range``)."""
-    return plan_range(source_bounds(metrics), resume_cursor(features, metric_names))
+    recent = newest_complete_month(features, metrics=metric_names)
+    return plan_range(source_bounds(metrics), resume_cursor(recent, metric_names))
 
 
 def chunk_plan(plan: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Incremental, restartable hourly rollup runs and on-request backfills.
 
-A run probes three one-row aggregates (source bounds, resume cursor and the
-newest stored version), plans the pending range, and commits it oldest first:
+A run probes one-row aggregates (source bounds, resume cursor and, of the months
+that it writes to, the newest stored version), plans the pending range, and commits it oldest first:
 full 24-hour chunks from the range start, then single hours. The whole range is
 computed by one Spark job (pushed-down ``ts`` range scan, one aggregation) and
 staged; each chunk is then committed by moving its staged files into the table
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from slo_rollup.functions.time import hour_floor
 from slo_rollup.operators.feature_checks import late_hours
-from slo_rollup.operators.progress import CHUNK_HOURS, chunk_bounds, plan_range
+from slo_rollup.operators.progress import CHUNK_HOURS, chunk_bounds, newest_complete_month, plan_range, resume_cursor
 from slo_rollup.operators.rollup import hourly_features, source_bounds, time_slice
 from slo_rollup.schemas import DEFAULT_METRICS, ENTITY, MetricSpec
 from slo_rollup.sources.feature_store import AuditLog, FeatureStore, as_utc
@@ -57,21 +57,6 @@ def _any_range(chunks: Sequence[tuple[datetime, datetime]]):
     return cond
 
 
-def _store_progress(features: DataFrame, metric_names: Sequence[str]) -> DataFrame:
-    """One row from one scan: the resume cursor and the newest stored version."""
-    per_hour = (
-        features.groupBy("ts_hour")
-        .agg(
-            F.count_distinct(F.when(F.col("metric").isin(list(metric_names)), F.col("metric"))).alias("n"),
-            F.max("updated_at").alias("newest"),
-        )
-    )
-    return per_hour.agg(
-        F.max(F.when(F.col("n") == len(metric_names), F.col("ts_hour"))).alias("cursor_hour"),
-        F.max("newest").alias("latest_version"),
-    )
-
-
 class IncrementalRollup:
     """Scheduled rollup of every closed hour after the resume cursor."""
 
@@ -99,7 +84,7 @@ class IncrementalRollup:
 
     # -- building blocks --------------------------------------------------
     def next_version(self, latest_stored: datetime | None) -> datetime:
-        """Write time, strictly later than every stored version and earlier stamp."""
+        """Write time, strictly later than the stored versions that it may replace and every earlier stamp."""
         now = as_utc(self.clock())
         floors = [v for v in (latest_stored, self._last_version) if v is not None]
         if floors:
@@ -134,10 +119,12 @@ class IncrementalRollup:
 
     def probe(self) -> dict:
         """Bounds, cursor and plan of the next run, as one driver-side row."""
-        progress = _store_progress(self.store.read(), [s.name for s in self.specs])
-        plan = plan_range(source_bounds(self.metrics), progress.select("cursor_hour"))
-        row = plan.crossJoin(progress.select("latest_version")).first()
-        return row.asDict()
+        return plan_range(source_bounds(self.metrics), self._cursor()).first().asDict()
+
+    def _cursor(self) -> DataFrame:
+        """One row with the resume cursor, from the newest month that has one."""
+        names = [s.name for s in self.specs]
+        return resume_cursor(newest_complete_month(self.store.read(), self.store.months(), names), names)
 
     def chunks(self, plan: dict) -> list[tuple[datetime, datetime]]:
         if plan["status"] != "success":
@@ -161,13 +148,13 @@ class IncrementalRollup:
         plan = before
         version = None
         if leftovers:
-            version = self.next_version(before["latest_version"])
+            version = self.next_version(self.store.newest_version(leftovers[0][0]))
             self.commit_chunks(leftovers, version)
             plan = self.probe()
 
         chunks = self.chunks(plan)
         if chunks:
-            version = self.next_version(plan["latest_version"])
+            version = self.next_version(self.store.newest_version(chunks[0][0]))
             self.commit_chunks(chunks, version)
 
         done = leftovers + chunks
@@ -203,8 +190,7 @@ class IncrementalRollup:
         if hours <= 0:
             return RunReport({"status": "up_to_date", "total_hours_processed": 0})
         self.store.ensure()
-        latest = self.store.read().agg(F.max("updated_at").alias("v")).first()["v"]
-        version = self.next_version(latest)
+        version = self.next_version(self.store.newest_version(first))
         plan = {"status": "success", "range_start": first, "hours": hours}
         chunks = self.chunks(plan)
         self.commit_chunks(chunks, version)
@@ -219,14 +205,14 @@ class IncrementalRollup:
         version is later than every arrival, so a second repair finds nothing.
         """
         self.store.ensure()
-        before = _store_progress(self.store.read(), [s.name for s in self.specs]).first()
-        if before["cursor_hour"] is None:
+        cursor = self._cursor().first()["cursor_hour"]
+        if cursor is None:
             return None
-        cursor, latest = before["cursor_hour"], before["latest_version"]
         late = late_hours(self.metrics, self.store.read(), cursor, self.keys).persist()
         newest = late.agg(F.max("newest_arrival").alias("t")).first()["t"]
         version = None
         if newest is not None:
+            latest = self.store.read().agg(F.max("updated_at").alias("v")).first()["v"]
             version = self.next_version(max(newest, latest))
             hours = late.select(*self.keys, F.col("ts_hour").alias("_hour"))
             upto = self.metrics.where(F.col("ts") < F.lit(cursor + timedelta(hours=1)))

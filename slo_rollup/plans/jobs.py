@@ -46,7 +46,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cursor(spark: SparkSession, data_dir: str) -> datetime | None:
-    row = progress.resume_cursor(read_features(spark, data_dir)).first()
+    row = progress.resume_cursor(progress.newest_complete_month(read_features(spark, data_dir))).first()
     return row["cursor_hour"] if row else None
 
 
@@ -106,7 +106,7 @@ def hour_metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return progress.resume_cursor(read_features(spark, data_dir))
+    return progress.resume_cursor(progress.newest_complete_month(read_features(spark, data_dir)))
 
 
 def pending_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from slo_rollup import schemas
 from slo_rollup.functions.time import year_month
+from slo_rollup.operators.progress import stored_months
 from slo_rollup.sources import fs
 
 MARKER_DIR = "_chunks"
@@ -49,6 +50,7 @@ class FeatureStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.base = base
+        self._base_months: list[int] | None = None
 
     # -- layout ---------------------------------------------------------
     def ensure(self) -> None:
@@ -69,6 +71,18 @@ class FeatureStore:
             return own
         return self.base.select(*schemas.STORED_COLUMNS).unionByName(own)
 
+    def months(self) -> list[int]:
+        """The months (yyyymm) that the table holds, newest first; its own are known from their folders."""
+        if self._base_months is None:  # base data never changes
+            self._base_months = [] if self.base is None else stored_months(self.base)
+        own = [name.partition("=")[2] for name in fs.list_names(self.spark, self.path) if name.startswith("ts_month=")]
+        return sorted({*self._base_months, *map(int, own)}, reverse=True)
+
+    def newest_version(self, since: datetime) -> datetime | None:
+        """The latest write time among rows of the month of ``since`` and later ones; earlier months are not read."""
+        month = as_utc(since).year * 100 + as_utc(since).month
+        return self.read().where(F.col("ts_month") >= month).agg(F.max("updated_at").alias("v")).first()["v"]
+
     def append(self, features: DataFrame, version: datetime) -> None:
         """Append feature rows stamped with ``version``, partitioned by month.
 

@@ -93,9 +93,13 @@ def write_to_store(stream: DataFrame, store: FeatureStore, checkpoint: str) -> S
     """
 
     def append(rows: DataFrame, batch: int) -> None:
-        newest = store.read().agg(F.max("updated_at")).first()[0]
-        now = datetime.now(timezone.utc)
-        store.append(rows, now if newest is None else max(now, as_utc(newest) + timedelta(microseconds=1)))
+        rows = rows.persist()
+        first = rows.agg(F.min("ts_hour")).first()[0]
+        if first is not None:
+            newest = store.newest_version(first)
+            now = datetime.now(timezone.utc)
+            store.append(rows, now if newest is None else max(now, as_utc(newest) + timedelta(microseconds=1)))
+        rows.unpersist()
 
     store.ensure()
     writer = stream.writeStream.foreachBatch(append).outputMode("append").option("checkpointLocation", checkpoint)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from slo_rollup.operators import progress, rollup
+from slo_rollup.operators.progress import newest_complete_month, resume_cursor
 from slo_rollup.operators.versions import latest_versions_by_project
 from slo_rollup.plans.incremental import IncrementalRollup
 from slo_rollup.session import fresh_work_dir
 from slo_rollup.sources import fs
 from slo_rollup.sources.feature_store import AuditLog, FeatureStore
 from slo_rollup.streaming import rollup_stream
-from tests.rows import GOLDEN, at, metric_row, metrics_frame
+from tests.rows import GOLDEN, UTC, at, metric_row, metrics_frame
 
 
 def runner(spark, rows, name="run"):
@@ -193,3 +195,15 @@ def test_late_rows_are_repaired_once(spark):
     assert sorted((int(x.service_id), x.total_windows, x.total_requests) for x in new.collect()) == [(2, 2, 100), (3, 1, 7)]
     assert r.store.own().count() == 10
     assert r.repair_late() is None
+
+
+def test_planning_reads_the_newest_month_only(spark):
+    months = [at(31, 22, month=m) for m in (1, 3, 5)]
+    r = runner(spark, [metric_row(1, ts, 10, 99.0, 98.0, 99.0, 98.0, 0, 10.0, 1.0) for ts in (*months, at(1, 0, month=6))])
+    r.run()
+    assert r.store.months() == [202405, 202403, 202401]
+    recent = newest_complete_month(r.store.read(), r.store.months())
+    pruned = re.findall(r"PartitionFilters: \[.*?\]", recent._jdf.queryExecution().executedPlan().toString())
+    assert len(pruned) == 1 and re.search(r"ts_month#\d+ = 202405", pruned[0])
+    assert resume_cursor(recent).first()["cursor_hour"].astimezone(UTC) == months[-1]
+    assert newest_complete_month(r.store.read(), []).count() == 0
