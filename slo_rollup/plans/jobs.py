@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slo_rollup import schemas
-from slo_rollup.operators import feature_checks, progress, reports, rollup, run_log, source_checks, versions
+from slo_rollup.operators import feature_checks, progress, reports, rollup, run_log, source_checks, summaries, versions
 from slo_rollup.operators.model import next_hour_breach
+from slo_rollup.operators.point_in_time import known_at_arrival
 from slo_rollup.plans.compaction import compact_months
 from slo_rollup.plans.incremental import IncrementalRollup
 from slo_rollup.session import configure, fresh_work_dir
@@ -450,3 +451,24 @@ def audit_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return run_log.audit_violations(read_runs(spark, data_dir))
 
+
+
+# -- long periods and stored layouts -------------------------------------------------
+def long_period_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles per service, day and month, answered from stored hourly summaries."""
+    configure(spark)
+    path = fresh_work_dir(spark, "hourly-summaries")
+    summaries.hourly_summaries(rollup.closed_rows(read_metrics(spark, data_dir))).write.parquet(path)
+    return summaries.period_percentiles(spark.read.parquet(path))
+
+
+def weekly_service_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services that each application gained, lost and kept from week to week."""
+    configure(spark)
+    return summaries.weekly_turnover(read_metrics(spark, data_dir))
+
+
+def features_known_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 5-minute row with the newest hourly features of its service that were stored when it arrived."""
+    configure(spark)
+    return known_at_arrival(read_metrics(spark, data_dir), read_features(spark, data_dir))
