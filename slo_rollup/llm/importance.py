@@ -1,8 +1,8 @@
 """Choose texts that resemble a target by importance resampling.
 
 Two models count hashed words and word pairs: one over the target texts, one
-over all texts. A text's weight is the ratio of its probabilities under the
-two. Adding Gumbel noise to the logarithm of the weights and taking the k
+over all texts. A text's weight is the ratio of its probabilities under the two, per
+word or pair and then for ``LENGTH`` of them, whatever the text's own length. Adding Gumbel noise to the logarithm of the weights and taking the k
 largest sums draws k texts without replacement in proportion to the weights.
 """
 
@@ -21,7 +21,8 @@ from slo_rollup.llm.tokens import mix, text_slices, word_hashes
 BUCKETS = 1 << 14
 TARGET_TEXTS = 50_000  # labelled target texts that the target model is fitted on, picked by hash
 PRIOR = 5.0  # sightings added to both models, so that rare words say little
-EVIDENCE = 0.2  # log ratio per word or pair from which a text is clearly unlike the target, whatever its length
+LENGTH = 100  # features that every text is weighed as, so that long and short ones are drawn alike
+EVIDENCE = 0.2  # log ratio per feature from which a text is clearly unlike the target; the others set how many are drawn
 # Marks are words of their own: this puts each byte into a class, and a word ends where the class changes.
 _KIND = np.full(256, 2, dtype=np.uint8)
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
@@ -89,16 +90,16 @@ def _smallest_drawn(keys: DataFrame, k: int) -> float:
 def resample(
     docs: DataFrame, target: DataFrame, keep: list[str], id_col: str = "doc_id", text_col: str = "text", k: int | None = None
 ) -> DataFrame:
-    """The drawn rows of ``docs``: the columns ``keep``, log_weight and key (log_weight with its noise).
-
-    ``target`` holds, in ``id_col``, ids of texts to resemble. Without ``k``, all
-    rows are drawn whose texts are not clearly unlike the target: their words
-    and pairs are on average at most exp(``EVIDENCE``) times less likely under
-    its model, so long texts are held to the same measure as short ones. Noise depends
-    on the id alone, so a repeated run draws the same rows; rows that tie with
-    the last drawn one are drawn too. A null or empty text weighs 0 and is
-    treated like the others. Without any target, nothing tells texts apart
-    and all weigh 0.
+    """``k`` drawn rows of ``docs``: the columns ``keep``, log_weight and key (log_weight with its noise).
+
+    ``target`` holds, in ``id_col``, ids of texts to resemble. Without ``k``, as
+    many rows are drawn as there are texts not clearly unlike the target, whose
+    words and pairs are on average at most exp(``EVIDENCE``) times less likely
+    under its model: which ones of those near that border stay is drawn. Noise depends on the
+    id alone, so a repeated run draws the same rows; rows that tie with the last
+    drawn one are drawn too. A null or empty text weighs 0 and is treated like
+    the others. Without any target, nothing tells texts apart and all weigh 0.
+    The added columns take the place of kept ones with their names.
     """
     ratio = log_ratios(docs, target, id_col, text_col)
 
@@ -106,16 +107,15 @@ def resample(
         for _, data, offsets in text_slices(texts):
             found, owner = feature_counts(data, offsets)
             total = np.bincount(owner, weights=ratio[found], minlength=len(offsets) - 1).astype(float)
-            yield [pa.array(total), pa.array(total / np.maximum(np.bincount(owner, minlength=len(total)), 1))]
+            yield [pa.array(LENGTH * total / np.maximum(np.bincount(owner, minlength=len(total)), 1))]
 
     uniform = (F.pmod(F.xxhash64(F.col(id_col), F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     key = F.col("log_weight") - F.log(-F.log(uniform))
-    added = "log_weight double, mean_log_ratio double"
+    added = "log_weight double"
+    scored = written(map_texts(docs, [id_col], text_col, compute, added).select("log_weight", key.alias("key")), "weights")
     if k is None:
-        drawn = F.col("mean_log_ratio") >= -EVIDENCE
-    else:
-        scored = map_texts(docs, [id_col], text_col, compute, added).select(key.alias("key"))
-        drawn = F.col("key") >= (_smallest_drawn(written(scored, "weights"), k) if k > 0 else np.inf)
+        k = scored.where(F.col("log_weight") >= -EVIDENCE * LENGTH).count()
+    drawn = F.col("key") >= (_smallest_drawn(scored, k) if k > 0 else np.inf)
     # The texts are weighed again: cheaper than to store or shuffle them.
     rows = map_texts(docs, list(dict.fromkeys([*keep, id_col])), text_col, compute, added)
-    return rows.withColumn("key", key).where(drawn).select(*keep, "log_weight", "key")
+    return rows.withColumn("key", key).where(drawn).select(*(c for c in keep if c not in ("log_weight", "key")), "log_weight", "key")

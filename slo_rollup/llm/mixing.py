@@ -18,8 +18,8 @@ from slo_rollup.llm.tables import small, written
 MOST_RATE = 64.0  # above this mean, whole copies are made first and the rest is drawn
 
 
-def _uniform(id_col: str, seed: int) -> Column:
-    return (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+def _uniform(draw: Column) -> Column:
+    return (F.pmod(draw, F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
 def poisson_count(uniform: Column, rate: Column) -> Column:
@@ -71,12 +71,14 @@ def mix_sources(
     The columns are those of ``docs``. Rows without a source are a source of
     their own. Rows that repeat an id draw the same count. An empty table stays empty.
     """
-    rates = small(repetition_rates(docs, source_col, weights, rows, power)).toDF("_source", "_rate")
-    drawn = docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
-    whole = F.when(F.col("_rate") > MOST_RATE, F.floor(F.col("_rate") - MOST_RATE / 2)).otherwise(0)
-    count = whole + poisson_count(_uniform(id_col, seed), F.col("_rate") - whole)
-    drawn = drawn.withColumn("_count", count.cast("int")).where("_count > 0")
-    drawn = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-    drawn = drawn.withColumn("_order", F.xxhash64(F.col(id_col), "_copy", F.lit(seed)))
+    rates = small(repetition_rates(docs, source_col, weights, rows, power)).toDF("name", "rate")
+    # The caller's columns travel as one, so no name inside can clash with theirs.
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    packed = docs.select(docs[source_col].alias("source"), F.xxhash64(docs[id_col], F.lit(seed)).alias("draw"), row)
+    drawn = packed.join(rates, F.col("source").eqNullSafe(F.col("name")))
+    whole = F.when(F.col("rate") > MOST_RATE, F.floor(F.col("rate") - MOST_RATE / 2)).otherwise(0)
+    count = (whole + poisson_count(_uniform(F.col("draw")), F.col("rate") - whole)).cast("int")
+    copies = drawn.withColumn("count", count).where("count > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
+    copies = copies.select("row", F.xxhash64("draw", "copy").alias("order"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return drawn.repartition(partitions, "_order").sortWithinPartitions("_order").select(*docs.columns)
+    return copies.repartition(partitions, "order").sortWithinPartitions("order").select("row.*")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from slo_rollup.llm import repeats
 from slo_rollup.llm.divergence import source_divergence
+from slo_rollup.llm.importance import resample
 from slo_rollup.llm.manifest import dataset_manifest, folded, row_hash, witness_digests
 from slo_rollup.llm.repeats import repeated_windows, without_repeats
 
@@ -172,3 +173,38 @@ def test_automaton_counts_windows_of_any_texts():
             for k in range(len(text) - 2):
                 seen[tuple(text[k : k + 3])] += n
         assert repeated_windows(texts, times, 3) == [[seen[tuple(t[k : k + 3])] > 1 for k in range(len(t) - 2)] for t in texts]
+
+
+def clashing_documents(spark):
+    """Documents with a column for every name that the stages of the pipeline use inside."""
+    rng = random.Random(12)
+    plain = "the house and garden with three windows stands near that old river where people walk".split()
+    extra = ["name", "rate", "row", "draw", "count", "copy", "order", "key", "log_weight", "score", "accepted", "lang_pred", "kept", "id", "wanted"]
+    rows = [(k, " ".join(rng.choices(plain, k=60)), "en", "ab"[k % 2], *(f"{c} {k}" for c in extra)) for k in range(40)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, " + ", ".join(f"`{c}` string" for c in extra))
+
+
+def test_stages_keep_the_columns_of_the_caller(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    docs = clashing_documents(spark)
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
+    given = {r["doc_id"]: r for r in docs.collect()}
+    for name, stage in pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(r == given[r["doc_id"]] for r in rows), name
+
+
+def test_draws_follow_the_weights_at_any_length(spark):
+    """Of texts of two lengths and two kinds, those of the target's kind are drawn first; equal weights give equal shares."""
+    rng = random.Random(14)
+    good, bad = [f"g{k}" for k in range(50)], [f"b{k}" for k in range(50)]
+    rows = [(k, " ".join(rng.choices(good if k % 2 else bad, k=400 if k % 4 < 2 else 20)), None, None) for k in range(2000)]
+    docs = frame(spark, rows)
+    found = {r["doc_id"] for r in resample(docs, docs.where("doc_id % 2 = 1").select("doc_id"), ["doc_id"], k=500).collect()}
+    assert len(found) == 500 and all(k % 2 for k in found)
+    assert 150 < sum(k % 4 < 2 for k in found) < 350
+    alike = {r["doc_id"] for r in resample(docs, docs.select("doc_id"), ["doc_id"], k=1000).collect()}
+    shares = Counter(k % 4 for k in alike)
+    assert len(alike) == 1000 and min(shares.values()) > 200
