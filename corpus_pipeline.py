@@ -21,18 +21,27 @@ from slo_rollup.llm.tables import small, written
 from slo_rollup.session import configure
 
 
+def renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with names that no operator adds, and the new name of each column."""
+    name = {c: f"document_{c}" for c in docs.columns}
+    return docs.toDF(*name.values()), name
+
+
 def choose_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents by their likeness to those labelled as good; what is clearly unlike them goes."""
+    """Draw documents by their likeness to those labelled as good, as many as are not clearly unlike them."""
     configure(spark)
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
-    return resample(docs, good, docs.columns).select(*docs.columns)
+    rows, name = renamed(docs)
+    good = good.select(F.col("doc_id").alias(name["doc_id"]))
+    return resample(rows, good, rows.columns, name["doc_id"], name["text"]).select(*rows.columns).toDF(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or far from every language that the others are labelled with."""
     configure(spark)
-    found = identify_languages(docs, fit_languages(docs), docs.columns)
-    return found.where("accepted").select(*docs.columns)
+    rows, name = renamed(docs)
+    found = identify_languages(rows, fit_languages(docs), rows.columns, name["text"])
+    return found.where("accepted").select(*rows.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
