@@ -1,33 +1,35 @@
 """Main text of web pages, with each host's repeated parts taken out.
 
 A page is read as blocks of text inside regions (an article, a ``div`` of some
-class, a footer). The suffixes of all blocks of a host are sorted by their first
-words; neighbours that share a run and come from different pages show what the
-host repeats. A block made mostly of such runs is boilerplate and goes; all
-others stay, whole. The suffixes are dealt out by a hash of host and run, so a
-run meets its like from every page of the host, however many there are.
+class, a footer). The words of all its blocks make one stream, in which marks
+stand for the ends of the page and for its article. The suffixes of the streams
+of a host are sorted by their first words; neighbours that share a run and come
+from different pages show what the host repeats. Blocks covered by such runs are
+boilerplate and go; all others stay, whole.
+
+What a page marks as its article is never boilerplate, so it is left out of the
+stream. Names of regions, such as ``nav`` or ``comments``, remove what no other
+page repeats.
 """
 
 from __future__ import annotations
 
 import html
-import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slo_rollup.llm.tables import map_texts, small, written
+from slo_rollup.llm.tables import map_texts, written
 from slo_rollup.llm.tokens import mix, shingle_hashes, text_slices, word_hashes
 
 RUN = 8  # words that suffixes are sorted by; fewer are found again by chance on a host of many pages
-LEAST = 4  # words in a row that must be repeated for any to go
-REPEATED = 0.5  # share of repeated runs from which a block is boilerplate
-PART_WORDS = 2_000_000  # suffixes that are sorted together, about
+MARKS = 5  # marks in a row, so that a run at an end of the stream still holds three words
+REPEATED = 0.5  # share of covered words from which a block is boilerplate
+PART_CHARS = 10_000_000  # of the streams whose suffixes are sorted together, about
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|head|template|noscript|svg|textarea|select)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -122,123 +124,150 @@ def _unpacked(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
     return parts
 
 
+def stream_of(blocks: list[tuple[str, str]]) -> tuple[str, list[int], list[int]]:
+    """The words of a page outside its article, with marks around them; number and first word of each block in it."""
+    parts, numbers, starts, at = [], [], [], MARKS
+    inside = False
+    for k, (region, text) in enumerate(blocks):
+        if is_article(region):
+            if not inside:
+                parts.append("\x02 " * MARKS)
+                at += MARKS
+            inside = True
+            continue
+        inside = False
+        parts.append(text)
+        numbers.append(k)
+        starts.append(at)
+        at += text.count(" ") + 1
+    return " ".join(["\x01 " * MARKS, *parts, "\x03 " * MARKS]), numbers, starts
+
+
 def _dealt(parts: int):
-    """Deal the suffixes of all blocks to ``parts`` by a hash of their host and first words."""
+    """Deal the suffixes of all streams to ``parts`` by a hash of their host and first words.
+
+    A run that two pages of a batch share is known to be repeated. Its places go
+    to a part of the batch's own, and only the smallest and the largest page to
+    that of the run. So a passage that a host has on every page fills no part.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            page, host, blocks = batch.columns
-            counts = pc.list_value_length(blocks).to_numpy(zero_copy_only=False).astype(np.int64)
-            owner = np.repeat(np.arange(len(counts)), counts)
-            number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            hosts = host.to_numpy().view(np.uint64)
-            keys, places = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-            for row, data, offsets in text_slices(blocks.flatten().field("text")):
+            page, host, stream = batch.columns
+            pages, hosts = page.to_numpy(), host.to_numpy().view(np.uint64)
+            keys, owners, places = [], [], []
+            for row, data, offsets in text_slices(stream):
                 runs, rows = shingle_hashes(*word_hashes(data, offsets), RUN)
-                place = row + np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-                keys.append(mix(runs ^ hosts[owner[place]]))
-                places.append(place)
-            key, place = np.concatenate(keys), np.concatenate(places)
-            part = (key % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            key, place = key[order] // np.uint64(parts), place[order]
-            pages, number = page.to_numpy()[owner[place]], number[place]
-            ends = np.cumsum(np.bincount(part, minlength=parts))
-            spans = [(k, a, b) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if a < b]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([k for k, _, _ in spans], pa.int64()),
-                    pa.array([_packed(key[a:b], 5) for _, a, b in spans], pa.binary()),
-                    pa.array([_packed(np.diff(pages[a:b], prepend=0), 8) for _, a, b in spans], pa.binary()),
-                    pa.array([_packed(number[a:b], 4) for _, a, b in spans], pa.binary()),
-                ],
-                names=["part", "runs", "pages", "blocks"],
-            )
+                owner = row + np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+                keys.append(mix(runs ^ hosts[owner]))
+                owners.append(owner)
+                places.append(np.arange(len(runs)) - np.repeat(rows[:-1], np.diff(rows)))
+            if not len(page):
+                continue
+            key, owner, place = map(np.concatenate, (keys, owners, places))
+            order = np.lexsort((pages[owner], key))
+            key, whole, place = key[order], pages[owner[order]], place[order]
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            last = np.append(first[1:], len(key)) - 1
+            shared = np.repeat(whole[first] != whole[last], last - first + 1)
+            own = np.full(int(shared.sum()), -1 - int(pages[0]))
+            yield _suffixes(own, np.zeros(len(own), dtype=np.uint64), whole[shared], place[shared])
+            # A run that only one page has so far keeps all its places.
+            ends = np.union1d(np.concatenate([first, last]), np.flatnonzero(~shared))
+            part = (key[ends] % np.uint64(parts)).astype(np.int64)
+            yield _suffixes(part, key[ends] // np.uint64(parts), whole[ends], place[ends])
         pa.default_memory_pool().release_unused()  # the worker process lives on
 
     return run
 
 
+def _suffixes(part: np.ndarray, key: np.ndarray, pages: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """One row per part with its runs, their pages and their places, packed."""
+    order = np.argsort(part, kind="stable")
+    part, key, pages, places = part[order], key[order], pages[order], places[order]
+    edges = [*np.flatnonzero(np.diff(part, prepend=part[:1] - 1)).tolist(), len(part)]
+    spans = list(zip(edges, edges[1:]))
+    columns = [
+        pa.array([int(part[a]) for a, _ in spans], pa.int64()),
+        pa.array([_packed(key[a:b], 5) for a, b in spans], pa.binary()),
+        pa.array([_packed(np.diff(pages[a:b], prepend=0), 8) for a, b in spans], pa.binary()),
+        pa.array([_packed(places[a:b], 4) for a, b in spans], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["part", "runs", "pages", "places"])
+
+
 def _repeated(table: pa.Table) -> pa.Table:
-    """How many runs of each block another page of its host has too, among the suffixes of one part."""
+    """The places of runs that another page of the host has too, by page, among the suffixes of one part."""
     run = np.concatenate(_unpacked(table.column("runs"), 5))
     page = np.concatenate([np.cumsum(p) for p in _unpacked(table.column("pages"), 8)])
-    block = np.concatenate(_unpacked(table.column("blocks"), 4))
-    order = np.lexsort((page, run))
-    run, page, block = run[order], page[order], block[order]
-    first = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
-    last = np.append(first[1:], len(run)) - 1
-    shared = np.repeat(page[first] != page[last], last - first + 1)
-    page, block = page[shared], block[shared]
-    order = np.lexsort((block, page))
-    page, block = page[order], block[order]
-    first = np.flatnonzero(np.append(True, (page[1:] != page[:-1]) | (block[1:] != block[:-1]))[: len(page)])
-    return pa.table({"page": page[first], "block": block[first], "n": np.diff(np.append(first, len(page)))})
-
-
-def unique_blocks(blocks: list[dict], repeated: dict[int, int]) -> list[str]:
-    """Texts of the blocks that stay, given how many runs of each are repeated.
-
-    Blocks that are mostly repeated go, if those in a row have ``LEAST`` words
-    together, or ``RUN`` in an article: a short line alone may be the same by
-    chance. An article that is itself mostly repeated is a copy and stays whole.
-    """
-    words = [b["text"].count(" ") + 1 for b in blocks]
-    runs = [max(n - RUN + 1, 1) for n in words]
-    article = [k for k, b in enumerate(blocks) if b["article"]]
-    copied = sum(repeated.get(k, 0) for k in article) >= REPEATED * sum(runs[k] for k in article)
-    gone = [repeated.get(k, 0) >= REPEATED * runs[k] and not (b["article"] and copied) for k, b in enumerate(blocks)]
-    kept: list[str] = []
-    for (dropped, inside), group in itertools.groupby(range(len(blocks)), lambda k: (gone[k], blocks[k]["article"])):
-        row = list(group)
-        if not dropped or sum(words[k] for k in row) < (RUN if inside else LEAST):
-            kept.extend(blocks[k]["text"] for k in row)
-    return kept
-
-
-def _parse(texts: pa.Array) -> Iterator[list[pa.Array]]:
-    block = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_())]))
+    place = np.concatenate(_unpacked(table.column("places"), 4))
+    if table.column("part")[0].as_py() >= 0:
+        order = np.lexsort((page, run))
+        run, page, place = run[order], page[order], place[order]
+        first = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+        last = np.append(first[1:], len(run)) - 1
+        shared = np.repeat(page[first] != page[last], last - first + 1)
+        page, place = page[shared], place[shared]
+    order = np.argsort(page, kind="stable")
+    page, place = page[order], place[order].astype(np.int32)
+    edges = [*np.flatnonzero(np.append(True, page[1:] != page[:-1])[: len(page)]).tolist(), len(page)]
+    found = [place[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+    return pa.table({"page": page[edges[:-1]], "places": pa.array(found, pa.binary())})
+
+
+def unique_blocks(page: str, places: list[bytes]) -> list[str]:
+    """Texts of the blocks that stay, given where the repeated runs of the page's stream begin."""
+    blocks = page_blocks(page)
+    stream, numbers, starts = stream_of(blocks)
+    change = np.zeros(stream.count(" ") + RUN + 2, dtype=np.int64)
+    for part in places:
+        at = np.frombuffer(part, dtype=np.int32)
+        np.add.at(change, at, 1)
+        np.add.at(change, at + RUN, -1)
+    covered = np.append(0, np.cumsum(np.cumsum(change) > 0))
+    gone = set()
+    for k, start in zip(numbers, starts):
+        words = blocks[k][1].count(" ") + 1
+        if covered[start + words] - covered[start] >= REPEATED * words:
+            gone.add(k)
+    return [text for k, (region, text) in enumerate(blocks) if k not in gone and not is_furniture(region)]
+
+
+def _streams(texts: pa.Array) -> Iterator[list[pa.Array]]:
     for start in range(0, len(texts), 256):
-        pages = [[b for b in page_blocks(page or "") if not is_furniture(b[0])] for page in texts.slice(start, 256).to_pylist()]
-        words = [sum(t.count(" ") + 1 for _, t in page) for page in pages]
-        yield [pa.array([[{"text": t, "article": is_article(r)} for r, t in page] for page in pages], block), pa.array(words, pa.int64())]
+        streams = [stream_of(page_blocks(page or ""))[0] for page in texts.slice(start, 256).to_pylist()]
+        yield [pa.array(streams, pa.string())]
 
 
 def _join_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 256):
             rows = batch.slice(start, 256)
-            texts = []
-            for blocks, found in zip(rows.column(2).to_pylist(), rows.column(3).to_pylist()):
-                repeated: dict[int, int] = {}
-                for f in found or ():
-                    repeated[f["block"]] = repeated.get(f["block"], 0) + f["n"]
-                texts.append("\n".join(unique_blocks(blocks, repeated)))
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
+            pages = zip(rows.column(2).to_pylist(), rows.column(3).to_pylist())
+            texts = pa.array(["\n".join(unique_blocks(page or "", places or [])) for page, places in pages], pa.string())
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), texts], names=["id", "url", "text"])
     pa.default_memory_pool().release_unused()  # the worker process lives on
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id_col, url_col, text (blocks joined by a line end) and n_chars.
 
-    Every row is a page of its own. Regions named as furniture go, unique or
-    not; of all else, the blocks stay that no other page of the host repeats.
-    What a page marks as its article stays whole if most of it is copied. A
-    null or empty page, or one without main text, has an empty text.
+    What a page marks as its article stays whole. Of all else, the blocks stay
+    that no other page of the host repeats. Regions named as furniture go from
+    both, unique or not. Rows that are equal are one page; a null or empty page,
+    or one without main text, has an empty text.
     """
-    named = pages.select(
-        pages[id_col].alias("id"),
-        pages[url_col].alias("url"),
-        F.coalesce(F.lower(F.regexp_extract(pages[url_col].cast("string"), r"^\w+://([^/?#]+)", 1)), F.lit("")).alias("host"),
-        pages[html_col].cast("string").alias("html"),
-    ).withColumn("host", F.xxhash64("host"))
-    parsed = map_texts(named, ["id", "url", "host"], "html", _parse, "blocks array<struct<text: string, article: boolean>>, words bigint")
-    parsed = written(parsed.withColumn("page", F.monotonically_increasing_id()), "blocks")
-    parts = 16 + (parsed.agg(F.sum("words")).first()[0] or 0) // PART_WORDS
-    dealt = parsed.select("page", "host", "blocks").mapInArrow(_dealt(parts), "part bigint, runs binary, pages binary, blocks binary")
-    found = dealt.groupBy("part").applyInArrow(_repeated, "page bigint, block bigint, n bigint")
-    found = written(found.groupBy("page").agg(F.collect_list(F.struct("block", "n")).alias("repeated")), "repeated")
-    rows = parsed.join(small(found), "page", "left").select("id", "url", "blocks", "repeated")
+    host = F.coalesce(F.lower(F.regexp_extract(pages[url_col].cast("string"), r"^\w+://([^/?#]+)", 1)), F.lit(""))
+    kept = pages[id_col].alias("id"), pages[url_col].alias("url"), pages[html_col].cast("string").alias("html")
+    named = pages.select(*kept, F.xxhash64(host).alias("host"))
+    # A page is known by the hash of its row, so it is found again when the table is read once more.
+    named = named.withColumn("page", F.shiftrightunsigned(F.xxhash64("id", "url", "html"), 1))
+    streams = written(map_texts(named, ["page", "host"], "html", _streams, "stream string"), "streams")
+    parts = 16 + (streams.agg(F.sum(F.length("stream"))).first()[0] or 0) // PART_CHARS
+    dealt = streams.select("page", "host", "stream").mapInArrow(_dealt(parts), "part bigint, runs binary, pages binary, places binary")
+    found = dealt.groupBy("part").applyInArrow(_repeated, "page bigint, places binary")
+    found = found.groupBy("page").agg(F.collect_list("places").alias("places"))
+    rows = named.join(found, "page", "left").select("id", "url", "html", "places")
     kinds = [pages.schema[c].dataType.simpleString() for c in (id_col, url_col)]
     rows = rows.mapInArrow(_join_unique, f"id {kinds[0]}, url {kinds[1]}, text string").toDF(id_col, url_col, "text")
     return rows.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -219,14 +219,26 @@ def test_unique_blocks_stay_beside_copies(spark):
     assert {r.page_id: r.text for r in found if r.page_id < 10} == dict(enumerate(bodies))
 
 
-def test_repeated_parts_of_articles_go(spark):
+def test_repeated_parts_of_articles_stay(spark):
     rng = random.Random(11)
     teaser = "read the next part of this series in our spring issue"
     bodies = [unique_words(rng, 40) for _ in range(30)]
     page = "<article><p>{}<p>{}</article>"
     rows = [(k, "http://series.example/", page.format(body, teaser if k < 10 else "")) for k, body in enumerate(bodies)]
     found = page_text.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
-    assert {r.page_id: r.text for r in found} == dict(enumerate(bodies))
+    assert {r.page_id: r.text for r in found} == {k: f"{body}\n{teaser}" if k < 10 else body for k, body in enumerate(bodies)}
+
+
+def test_menus_and_footers_without_telling_names_go(spark):
+    rng = random.Random(15)
+    items = "".join(f"<li>{word}" for word in "Home News Sport Weather Culture Travel".split())
+    page = "<div class=a1><ul>{}</ul></div>{}<div class=b2><p>All rights reserved</div>"
+    body = {True: "<article><p>{}</article>", False: "<div class=c3><p>{}</div>"}
+    bodies = [unique_words(rng, 40) for _ in range(12)]
+    for marked in (True, False):
+        rows = [(k, "http://plain.example/", page.format(items, body[marked].format(text))) for k, text in enumerate(bodies)]
+        found = page_text.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+        assert {r.page_id: r.text for r in found} == dict(enumerate(bodies))
 
 
 def test_a_notice_on_few_pages_of_a_large_host_goes(spark):
