@@ -47,12 +47,16 @@ def hourly_feature_stream(
     delay: str = GRACE,
     specs: Sequence[MetricSpec] = DEFAULT_METRICS,
     keys: Sequence[str] = ENTITY,
+    quantiles: str = "exact",
 ) -> DataFrame:
-    """Streaming hourly features (``hourly_features`` columns), final once emitted."""
+    """Streaming hourly features (``hourly_features`` columns), final once emitted.
+
+    ``quantiles="none"`` leaves the quantiles NULL and keeps their buffers out of the state.
+    """
     grouped = (
         rows.withWatermark("ts", delay)
         .groupBy(*keys, F.window("ts", "1 hour").alias("_window"))
-        .agg(*hour_aggregates(specs))
+        .agg(*hour_aggregates(specs, quantiles))
     )
     return to_long(grouped.withColumn("ts_hour", F.col("_window.start")), specs, keys)
 
