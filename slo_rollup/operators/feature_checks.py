@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slo_rollup.functions.time import MICROS_PER_HOUR, hour_floor, hour_of_day, hours_between, iso_weekday, year_month
@@ -18,10 +18,10 @@ from slo_rollup.operators.versions import latest_versions_by_project
 from slo_rollup.schemas import ENTITY, METRIC_NAMES
 
 
-def feature_violations(features: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
-    """Stored rows breaking a rule that every correct row keeps, with the rules' sorted names.
+def broken_rules() -> Column:
+    """Sorted names of the rules that a stored row breaks and every correct row keeps.
 
-    Comparisons with NULL break nothing; repeated rows appear repeatedly.
+    Comparisons with NULL break nothing.
     """
     q = [F.col(c) for c in ("success_rate_p25", "success_rate_p50", "success_rate_p75", "success_rate_p95")]
     ratio_off = F.abs(F.col("breach_ratio") - F.col("bad_windows") / F.col("total_windows")) > F.lit(1e-9)
@@ -44,8 +44,12 @@ def feature_violations(features: DataFrame, keys: Sequence[str] = ENTITY) -> Dat
         ("quantile_order", (q[0] > q[1]) | (q[1] > q[2]) | (q[2] > q[3])),
         ("ratio", F.when(F.col("total_windows") != 0, ratio_off)),
     ]
-    flags = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
-    out = features.select(*keys, "metric", "ts_hour", "updated_at", flags.alias("violations"))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+
+
+def feature_violations(features: DataFrame, keys: Sequence[str] = ENTITY) -> DataFrame:
+    """Stored rows that break a rule, with the rules' names; repeated rows appear repeatedly."""
+    out = features.select(*keys, "metric", "ts_hour", "updated_at", broken_rules().alias("violations"))
     return out.where(F.size("violations") > 0)
 
 

@@ -78,7 +78,12 @@ def newest_complete_month(
 
 
 def plan_range(bounds: DataFrame, cursor: DataFrame) -> DataFrame:
-    """One row planning a run from the source bounds and the resume cursor.
+    """One row planning a run from the source bounds and the resume cursor (see ``plan_ranges``)."""
+    return plan_ranges(bounds.crossJoin(cursor))
+
+
+def plan_ranges(runs: DataFrame) -> DataFrame:
+    """The plan of each run, given its earliest_hour, latest_safe_hour and cursor_hour; other columns stay.
 
     ``status`` is ``noop`` without source data, ``up_to_date`` when nothing is
     pending, else ``success`` with the inclusive hour range and batch figures:
@@ -88,12 +93,7 @@ def plan_range(bounds: DataFrame, cursor: DataFrame) -> DataFrame:
     start = F.coalesce(
         F.greatest(add_hours("cursor_hour", 1), F.col("earliest_hour")), F.col("earliest_hour")
     )
-    planned = bounds.crossJoin(cursor).select(
-        "earliest_hour",
-        "latest_safe_hour",
-        "cursor_hour",
-        start.alias("_start"),
-    )
+    planned = runs.withColumn("_start", start)
     no_source = F.col("latest_safe_hour").isNull() | F.col("earliest_hour").isNull()
     pending = ~no_source & (F.col("_start") <= F.col("latest_safe_hour"))
     hours = F.when(pending, hours_between("_start", "latest_safe_hour") + 1).otherwise(F.lit(0)).cast("long")
@@ -103,9 +103,7 @@ def plan_range(bounds: DataFrame, cursor: DataFrame) -> DataFrame:
         .otherwise(F.lit("success"))
     )
     out = planned.select(
-        "earliest_hour",
-        "latest_safe_hour",
-        "cursor_hour",
+        *runs.columns,
         status.alias("status"),
         F.when(pending, F.col("_start")).alias("range_start"),
         F.when(pending, F.col("latest_safe_hour")).alias("range_end"),

@@ -58,14 +58,14 @@ class CompactionLog:
         self.spark.createDataFrame([row], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
-def _data_files(store: FeatureStore, root: str, months: Sequence[int]) -> list[tuple[str, str]]:
+def data_files(store: FeatureStore, root: str, months: Sequence[int]) -> list[tuple[str, str]]:
     """(month folder, name) of the data files of ``months`` under ``root``."""
     folders = [f"ts_month={month}" for month in months]
     names = ((f, name) for f in folders for name in fs.list_names(store.spark, posixpath.join(root, f)))
     return [(folder, name) for folder, name in names if not name.startswith((".", "_"))]
 
 
-def _move(store: FeatureStore, files: Sequence[tuple[str, str]], source: str, target: str, prefix: str = "") -> None:
+def move_files(store: FeatureStore, files: Sequence[tuple[str, str]], source: str, target: str, prefix: str = "") -> None:
     for folder in {folder for folder, _ in files}:
         fs.mkdirs(store.spark, posixpath.join(target, folder))
     for folder, name in files:
@@ -101,7 +101,7 @@ def compact_months(
 
     before = stored().count() if log else 0
     try:
-        old = _data_files(store, store.path, chosen)  # listed before they are read, so nothing unread is retired
+        old = data_files(store, store.path, chosen)  # listed before they are read, so nothing unread is retired
         (
             latest_versions(stored(), key)
             .sortWithinPartitions("ts_month", *schemas.TABLE_KEY)
@@ -110,8 +110,8 @@ def compact_months(
         )
         if on_staged is not None:
             on_staged()
-        _move(store, _data_files(store, staged, chosen), staged, store.path, f"{run}-")
-        _move(store, old, store.path, posixpath.join(retired, run))
+        move_files(store, data_files(store, staged, chosen), staged, store.path, f"{run}-")
+        move_files(store, old, store.path, posixpath.join(retired, run))
         for copy in leftovers:
             fs.mkdirs(spark, retired)
             fs.rename(spark, posixpath.join(copies, copy), posixpath.join(retired, copy))

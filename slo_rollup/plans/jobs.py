@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from slo_rollup import schemas
 from slo_rollup.operators import feature_checks, progress, reports, rollup, run_log, source_checks, summaries, versions
+from slo_rollup.operators.forecast import traffic_forecast
 from slo_rollup.operators.model import next_hour_breach
 from slo_rollup.operators.point_in_time import known_at_arrival
 from slo_rollup.plans.compaction import compact_months
 from slo_rollup.plans.incremental import IncrementalRollup
+from slo_rollup.plans.repair import Quarantine, repair_features
+from slo_rollup.plans.replay import replay_schedule
 from slo_rollup.session import configure, fresh_work_dir
 from slo_rollup.sources import landing as landing_rules
 from slo_rollup.sources.feature_store import AuditLog, FeatureStore
@@ -183,6 +186,15 @@ def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.own().select(*FEATURES_WITH_VERSION)
 
 
+def scheduled_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that hourly runs would have stored from what had arrived by then, with an audit row per run."""
+    configure(spark)
+    work = fresh_work_dir(spark, "schedule-replay")
+    store = FeatureStore(spark, f"{work}/service_features_hourly")
+    replay_schedule(read_metrics(spark, data_dir), store, AuditLog(spark, f"{work}/rollup_runs"))
+    return store.own().select(*FEATURES_WITH_VERSION)
+
+
 def load_and_rollup_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing records beside the stored 5-minute rows, then roll up every closed hour of both."""
     configure(spark)
@@ -236,6 +248,15 @@ def feature_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.own()
 
 
+def stored_feature_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the feature table, set its derived values anew, part off what can't be right, and read it back."""
+    configure(spark)
+    work = fresh_work_dir(spark, "feature-repair")
+    store = partitioned_features(spark, data_dir, work)
+    repair_features(store, Quarantine(spark, f"{work}/quarantine"))
+    return store.own()
+
+
 # -- landing -----------------------------------------------------------------
 def _load_landing(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Write valid records to ``metrics_5m`` and failed ones to ``quarantine`` under ``work``; the valid ones, read back."""
@@ -346,6 +367,15 @@ def next_hour_breach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_hour_breach(spark.read.parquet(path), MODEL_CUTOFF)
 
 
+def next_day_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of every service-hour from the cutoff on, beside the forecast made when its day began."""
+    configure(spark)
+    rows = rollup.closed_rows(read_metrics(spark, data_dir))
+    path = fresh_work_dir(spark, "traffic")
+    rollup.hourly_features(rows, specs=(schemas.SUCCESS_RATE,), quantiles="none").write.parquet(path)
+    return traffic_forecast(spark.read.parquet(path), MODEL_CUTOFF)
+
+
 # -- source checks ---------------------------------------------------------------
 def service_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)

@@ -83,15 +83,15 @@ class FeatureStore:
         month = as_utc(since).year * 100 + as_utc(since).month
         return self.read().where(F.col("ts_month") >= month).agg(F.max("updated_at").alias("v")).first()["v"]
 
-    def append(self, features: DataFrame, version: datetime) -> None:
-        """Append feature rows stamped with ``version``, partitioned by month.
+    def append(self, features: DataFrame, version: datetime | Column) -> None:
+        """Append feature rows stamped with ``version``, one for all or each row's own, partitioned by month.
 
         Rows are sorted by month and key inside each task so that the Parquet
         files carry tight min/max statistics for the key columns.
         """
         stamped = features.select(
             *schemas.FEATURE_COLUMNS,
-            F.lit(as_utc(version)).alias("updated_at"),
+            (version if isinstance(version, Column) else F.lit(as_utc(version))).alias("updated_at"),
             year_month("ts_hour").alias("ts_month"),
         )
         (
@@ -187,6 +187,11 @@ class AuditLog:
         row = tuple(record.get(f.name) for f in schemas.RUN_AUDIT.fields)
         self.spark.createDataFrame([row], schemas.RUN_AUDIT).coalesce(1).write.mode("append").parquet(self.path)
 
+    def extend(self, records: DataFrame) -> None:
+        """Append the rows of several runs."""
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RUN_AUDIT.fields]
+        records.select(*columns).write.mode("append").parquet(self.path)
+
     def read(self) -> DataFrame:
         self.ensure()
         return self.spark.read.schema(schemas.RUN_AUDIT).parquet(self.path)
