@@ -179,6 +179,44 @@ def test_similar_licenses_are_told_apart(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(wanted) if name]
 
 
+def test_common_ways_to_name_a_license(spark):
+    rng = random.Random(16)
+    wanted = [
+        ("CC-BY-4.0", "This photo is licensed under the Creative Commons Attribution 4.0 International License"),
+        ("CC-BY-SA-2.5", "licensed under a Creative Commons Attribution-ShareAlike 2.5 License"),
+        ("CC-BY-SA-3.0", "licensed under the Creative Commons Attribution-Share Alike 3.0 Unported license"),
+        ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+        ("GFDL-1.3", "copy it under the terms of the GNU Free Documentation License, Version 1.3 or any later version"),
+        ("Artistic-2.0", "You may use it under the terms of the Artistic License 2.0"),
+        ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+        (None, "licensed under the Creative Commons of the village"),
+    ]
+    rows = [(k, f"{sentence(rng)}. {text}. {sentence(rng, words=200)}") for k, (_, text) in enumerate(wanted)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(wanted) if name]
+
+
+def test_windows_equal_a_search_of_every_place(spark):
+    """Templates of one shingle to dozens, whole or nearly so, are found wherever they stand in a text."""
+    rng = random.Random(17)
+    notices = {f"L{n}": [" ".join(f"w{n}x{k}" for k in range(n + 4))] for n in (1, 2, 3, 5, 8, 9, 16, 17, 40)}
+    rows = []
+    for k in range(300):
+        name = rng.choice(list(notices))
+        words = notices[name][0].split()
+        if len(words) > 30 and k % 2:
+            del words[-5:]  # 35 of 40 shingles are left, or fewer than 0.8 of a shorter one's
+        rows.append((k, " ".join([sentence(rng, words=rng.randrange(1, 90)), *words, sentence(rng, words=rng.randrange(90))])))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string"), notices).collect()
+
+    def shingles(text):
+        words = text.lower().split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    held = {(k, name) for k, text in rows for name, (t,) in notices.items() if len(shingles(t) & shingles(text)) >= 0.8 * len(shingles(t))}
+    assert {(r.doc_id, r.license) for r in found} == held and len(held) == len(rows)
+
+
 def test_host_boilerplate_goes_and_articles_stay(spark):
     rng = random.Random(7)
     notice = "this shop sends every parcel on the same day it is ordered"
