@@ -1,11 +1,13 @@
 """Which rows a watermark leaves out, decided row by row and not batch by batch.
 
 A row is late if, when it arrived, a row had been seen whose time lies more than
-the delay after the end of its hour. What had been seen is a running maximum
-over the order of arrival. It is worked out in three steps, each over a bounded
-number of rows: instants within a second, seconds within an hour, and hours. So
-arrivals of any number are spread over all tasks, and the answer doesn't depend
-on how the stream is cut into batches.
+the delay after the end of its hour. So each hour has one instant after which
+its rows are late, and one small row per hour decides on all arrivals without
+shuffling them. What had been seen when a late row came is a running maximum over
+the order of arrival, for which the first arrival of each ts is enough. It is
+worked out in three steps, each over a bounded number of rows: instants within a
+second, seconds within an hour, and hours. The answer doesn't depend on how the
+stream is cut into batches.
 
 ``split_stream`` parts a stream into rows on time, which the rollup then reads as
 its own stream, and late ones. Each batch writes folders of its own number, so a
@@ -51,10 +53,24 @@ def seen_before(arrivals: DataFrame) -> DataFrame:
     return instants.join(seconds, "_second").select("ingested_at", F.greatest("_by_hour", "_by_second", "_by_instant").alias("seen"))
 
 
-def mark_late(rows: DataFrame, seen: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """``rows`` with seen, the greatest ts before their arrival, and late."""
-    closed = F.unix_micros("seen") - delay_seconds * 1_000_000 >= F.unix_micros(hour_floor("ts")) + MICROS_PER_HOUR
-    return rows.join(seen, "ingested_at").withColumn("late", F.coalesce(closed, F.lit(False)))
+def closing_times(firsts: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """(ts_hour, closed_at) per hour of ``firsts``: rows of that hour that arrive after closed_at are late; NULL if none are.
+
+    ``firsts`` has each ts and its first arrival, ingested_at.
+    """
+    closes = F.timestamp_micros(F.unix_micros("ts") - delay_seconds * 1_000_000)
+    closed = firsts.select(add_hours(hour_floor(closes), -1).alias("ts_hour"), F.col("ingested_at").alias("_at"))
+    hours = firsts.select(hour_floor("ts").alias("ts_hour"), F.lit(None).cast("timestamp").alias("_at"))
+    hours = hours.union(closed).groupBy("ts_hour").agg(F.min("_at").alias("_at"))
+    # What closes an hour closes all earlier ones. One row per hour of the history needs no more than one task.
+    return hours.select("ts_hour", F.min("_at").over(Window.orderBy(F.desc("ts_hour"))).alias("closed_at"))
+
+
+def mark_late(rows: DataFrame, closing: DataFrame) -> DataFrame:
+    """``rows`` with late, by the ``closing_times`` of their hours."""
+    hours = F.broadcast(closing.withColumnRenamed("ts_hour", "_hour"))
+    marked = rows.join(hours, hour_floor("ts") == F.col("_hour"), "left")
+    return marked.withColumn("late", F.coalesce(F.col("ingested_at") > F.col("closed_at"), F.lit(False))).drop("_hour", "closed_at")
 
 
 def split_stream(rows: DataFrame, path: str, checkpoint: str, delay_seconds: int = DELAY_SECONDS) -> StreamingQuery:
@@ -66,26 +82,26 @@ def split_stream(rows: DataFrame, path: str, checkpoint: str, delay_seconds: int
     spark = rows.sparkSession
 
     def write(batch: DataFrame, number: int) -> None:
-        batch = batch.persist()
         marks = posixpath.join(path, MARKS)
         earlier = [int(name.partition("=")[2]) for name in fs.list_names(spark, marks)]
         last = max((n for n in earlier if n < number), default=None)
         arrivals = batch.select("ingested_at", "ts")
         if last is not None:
             arrivals = arrivals.union(spark.read.schema(MARK).parquet(posixpath.join(marks, f"batch={last}")))
-        seen = seen_before(arrivals)
-        marked = mark_late(batch, seen, delay_seconds).persist()
-        parts = {ON_TIME: marked.where("not late").drop("seen"), LATE: marked.where("late")}
+        firsts = arrivals.groupBy("ts").agg(F.min("ingested_at").alias("ingested_at")).select("ingested_at", "ts").persist()
+        marked = mark_late(batch, closing_times(firsts, delay_seconds))
+        late = marked.where("late").drop("late")
+        seen = seen_before(firsts.union(late.select("ingested_at", "ts")))
+        parts = {ON_TIME: marked.where("not late").drop("late"), LATE: late.join(seen, "ingested_at")}
         for name, kept in parts.items():
-            kept.drop("late").write.mode("overwrite").parquet(posixpath.join(path, name, f"batch={number}"))
+            kept.write.mode("overwrite").parquet(posixpath.join(path, name, f"batch={number}"))
         end = arrivals.agg(F.max("ingested_at").alias("end"))
         newest = arrivals.join(end, F.col("ingested_at") == F.col("end")).groupBy("ingested_at").agg(F.max("ts").alias("ts"))
         before = arrivals.join(end, F.col("ingested_at") < F.col("end"))
         before = before.agg(F.max("ingested_at").alias("ingested_at"), F.max("ts").alias("ts"))
         mark = newest.union(before.where("ts is not null"))
         mark.coalesce(1).write.mode("overwrite").parquet(posixpath.join(marks, f"batch={number}"))
-        marked.unpersist()
-        batch.unpersist()
+        firsts.unpersist()
 
     return rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 

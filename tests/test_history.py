@@ -192,3 +192,15 @@ def test_late_rows_correct_stored_hours(spark, cuts):
     replay(spark, rows, cuts, lambda stream, checkpoint: corrections.keep_current(stream, store, posixpath.join(work, "kept"), checkpoint))
     current = latest_versions_by_project(store.own()).select(*schemas.FEATURE_COLUMNS)
     assert_same_rows(current.toPandas(), closed_hourly_features(metrics_frame(spark, rows)).toPandas())
+
+
+def test_rows_are_judged_late_without_a_shuffle(spark):
+    rows = metrics_frame(spark, random_rows(6, n=50, services=2, days=1))
+    firsts = rows.groupBy("ts").agg(F.min("ingested_at").alias("ingested_at"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to all tasks
+    try:
+        plan = late_rows.mark_late(rows, late_rows.closing_times(firsts))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
