@@ -1,10 +1,12 @@
 """Exact quantiles of groups too large for one task.
 
-A quantile is a value at a known rank. A first pass brackets each wanted rank
+A quantile is a value at a known rank. Groups up to a bounded size are ranked
+whole, in one aggregation. For larger ones a first pass brackets each wanted rank
 between two approximate quantiles; a second one counts the rows below the
 bracket and ranks only the distinct values inside it, about a thousandth of the
-group. Both passes combine rows before the shuffle, so no task sees a whole
-group and repeated values cost one row.
+group. Both passes combine rows before the shuffle, so no task sees a whole large
+group. Large groups are few, at most one per ``WHOLE`` rows, so what is known of
+them goes to all tasks and the rows are joined without a shuffle or a sort.
 """
 
 from __future__ import annotations
@@ -28,24 +30,29 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, probabi
     keys = list(keys)
     edges = [min(max(q + side * MARGIN, 0.0), 1.0) for q in probabilities for side in (-1, 1)]
     values = rows.select(*keys, value.cast("double").alias("_v"))
+    sizes = values.groupBy(*keys).agg(F.count("_v").alias("_n")).where(F.col("_n") > WHOLE)
+    sizes = F.broadcast(sizes.select(*(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys))))
+    same = F.lit(True)
+    for i, key in enumerate(keys):
+        same = same & F.col(key).eqNullSafe(F.col(f"_k{i}"))
+    whole = values.join(sizes, same, "left_anti").groupBy(*keys).agg(F.percentile("_v", list(probabilities)).alias(name))
+    values = values.join(sizes, same, "left_semi")
+
     sketch = values.groupBy(*keys).agg(F.percentile_approx("_v", edges, ACCURACY).alias("_edges"), F.count("_v").alias("_n"))
     brackets = [
         F.struct(
             F.lit(k).alias("q"),
             (F.lit(float(q)) * (F.col("_n") - 1)).alias("rank"),
-            F.when(F.col("_n") > WHOLE, F.get("_edges", F.lit(2 * k))).otherwise(F.lit(float("-inf"))).alias("low"),
-            F.when(F.col("_n") > WHOLE, F.get("_edges", F.lit(2 * k + 1))).otherwise(F.lit(float("inf"))).alias("high"),
+            F.get("_edges", F.lit(2 * k)).alias("low"),
+            F.get("_edges", F.lit(2 * k + 1)).alias("high"),
         )
         for k, q in enumerate(probabilities)
     ]
     groups = sketch.select(*(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)), F.array(*brackets).alias("_brackets"))
-    same = F.lit(True)
-    for i, key in enumerate(keys):
-        same = same & F.col(key).eqNullSafe(F.col(f"_k{i}"))
 
     # Rows below a bracket count as one value, NULL, which sorts first; those above it are not needed.
     near = F.filter("_brackets", lambda b: F.col("_v") <= b["high"])
-    placed = values.join(groups, same).select(*keys, "_v", F.explode(near).alias("_b"))
+    placed = values.join(F.broadcast(groups), same).select(*keys, "_v", F.explode(near).alias("_b"))
     inside = F.when(F.col("_v") >= F.col("_b.low"), F.col("_v")).alias("_x")
     counts = placed.groupBy(*keys, F.col("_b.q").alias("_q"), F.col("_b.rank").alias("_rank"), inside).agg(F.count("*").alias("_c"))
     upto = F.sum("_c").over(Window.partitionBy(*keys, "_q").orderBy(F.col("_x").asc_nulls_first()))
@@ -62,4 +69,5 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, probabi
     found = found.withColumn("_value", F.when(F.col("_value").isNull(), missed.cast("double")).otherwise(F.col("_value")))
     pairs = F.map_from_entries(F.collect_list(F.struct("_q", "_value")))
     found = found.groupBy(*keys).agg(pairs.alias("_found"))
-    return found.select(*keys, F.array(*(F.col("_found")[F.lit(k)] for k in range(len(probabilities)))).alias(name))
+    found = found.select(*keys, F.array(*(F.col("_found")[F.lit(k)] for k in range(len(probabilities)))).alias(name))
+    return whole.unionByName(found)

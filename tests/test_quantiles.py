@@ -31,3 +31,14 @@ def test_quantiles_equal_numpy(spark, monkeypatch, whole):
     assert set(found) == set(groups)
     for group, values in groups.items():
         assert found[group] == pytest.approx(np.quantile(values, PROBABILITIES).tolist(), rel=1e-12), group
+
+
+def test_rows_are_joined_without_a_sort(spark):
+    rows = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("v"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to all tasks
+    try:
+        plan = exact_quantiles(rows, ["g"], F.col("v"), PROBABILITIES)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
