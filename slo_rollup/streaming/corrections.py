@@ -4,8 +4,9 @@ A watermark forgets an hour once it is closed, so rows that come later are lost
 to the features. Here each batch of rows is stored by day, and the hours that it
 changes are rolled up again from the stored rows: those that it closes, and
 closed ones that it adds rows to, however late. Each gets a new version in the
-feature table; other service-hours are neither read nor written. No state grows
-with the number of hours that may still change.
+feature table; others get none. Hours that close are rolled up whole. Of earlier
+hours a bitmap of fixed size picks the rows of the changed ones, so that only these
+are shuffled. No state grows with the number of hours that may still change.
 """
 
 from __future__ import annotations
@@ -26,9 +27,19 @@ from slo_rollup.sources import fs
 from slo_rollup.sources.feature_store import FeatureStore, as_utc
 
 ROWS, MARKS = "rows", "newest"
+BITS = 1 << 23  # of the bitmap of changed service-hours, in words of 64: about 2 MB for all tasks
 STORED_ROWS = T.StructType([*METRICS_5M.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.StringType())])
 
 
+def rows_of(stored: DataFrame, changed: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` whose ``on`` is in ``changed``, most others being left out before the shuffle."""
+    bit = F.pmod(F.xxhash64(*on), F.lit(BITS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    words = changed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_mask"))
+    near = stored.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_mask").bitwiseAND(mask) != 0), "left_semi")
+    return near.join(changed, list(on), "left_semi")
+
+
 def keep_current(
     rows: DataFrame,
     store: FeatureStore,
@@ -57,28 +68,24 @@ def keep_current(
         earlier = [int(name.partition("=")[2]) for name in fs.list_names(spark, marks)]
         last = max((n for n in earlier if n < number), default=None)
         before = None if last is None else spark.read.parquet(posixpath.join(marks, f"batch={last}")).first()["hour"]
-        newest = new.agg(F.max("ts_hour").alias("hour")).first()["hour"]
+        low, newest = new.agg(F.min("ts_hour"), F.max("ts_hour")).first()
         newest = max((hour for hour in (before, newest) if hour is not None), default=None)
         if newest is None:
             return
         mark = spark.createDataFrame([(newest,)], "hour timestamp")
-        changed = new.where(F.col("ts_hour") < F.lit(newest)).select(*keys, "ts_hour")
-        if before is None or before < newest:
-            closing = F.col("ts_hour") < F.lit(newest)
+        first = min(hour for hour in (before, low) if hour is not None)
+        if first < newest:
+            again = stored.where(F.col("ts_hour") < F.lit(newest))
             if before is not None:
-                closing = closing & (F.col("ts_hour") >= F.lit(before))
-                closing = closing & (F.col("day") >= as_utc(before).date().isoformat())
-            changed = changed.union(stored.where(closing).select(*keys, "ts_hour"))
-        changed = changed.distinct().persist()
-        days = [row[0] for row in changed.select(utc_date("ts_hour").cast("string")).distinct().collect()]
-        if days:
-            again = stored.where(F.col("day").isin(days)).join(changed, [*keys, "ts_hour"], "left_semi")
-            first = changed.agg(F.min("ts_hour")).first()[0]
+                closing = again.where((F.col("ts_hour") >= F.lit(before)) & (F.col("day") >= as_utc(before).date().isoformat()))
+                late = new.where(F.col("ts_hour") < F.lit(before)).select(*keys, "ts_hour").distinct()
+                days = [row[0] for row in late.select(utc_date("ts_hour").cast("string")).distinct().collect()]
+                earlier_hours = stored.where(F.col("day").isin(days) & (F.col("ts_hour") < F.lit(before)))
+                again = closing.unionByName(rows_of(earlier_hours, late, [*keys, "ts_hour"])) if days else closing
             version, written = datetime.now(timezone.utc), store.newest_version(first)
             if written is not None:
                 version = max(version, as_utc(written) + timedelta(microseconds=1))
             store.append(hourly_features(again.drop("ts_hour", "day", "batch"), specs, keys), version)
-        changed.unpersist()
         mark.coalesce(1).write.mode("overwrite").parquet(posixpath.join(marks, f"batch={number}"))
 
     store.ensure()

@@ -204,3 +204,17 @@ def test_rows_are_judged_late_without_a_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_of_changed_hours_are_picked_before_the_shuffle(spark):
+    stored = spark.range(20_000).select((F.col("id") % 5000).alias("key"), "id")
+    changed = spark.range(0, 5000, 100).select(F.col("id").alias("key"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to all tasks
+    try:
+        found = corrections.rows_of(stored, changed, ["key"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["id"] for r in found.collect()) == [i for i in range(20_000) if i % 100 == 0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
